@@ -123,3 +123,18 @@ def log_histogram(
         filters = LogFilter.of(service=service, level=level, since=lo, until=hi, q=q, attributes=attributes)
         result = histogram_from_logs(logs, filters, bucket=bucket, group_by=group_by)
     return order_buckets(result) if ordered else result
+
+
+def counts_at_widths(rows: DataFrame, widths: tuple[str, ...], group_by: str | None = None) -> DataFrame:
+    """``width, start, group, count`` for several widths in one aggregation.
+
+    Each row is expanded to one (width, start) pair per width before a single
+    partial aggregate, so all widths share one scan and one shuffle.
+    """
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(w).alias("width"), bucket_start(F.col("timestamp"), w).alias("start")) for w in widths])
+    )
+    expanded = rows.select(pairs.alias("b"), _group_column(group_by).alias("group"))
+    return expanded.groupBy(F.col("b.width").alias("width"), F.col("b.start").alias("start"), "group").agg(
+        F.count(F.lit(1)).alias("count")
+    )
