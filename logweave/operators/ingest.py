@@ -1,9 +1,15 @@
 """Ingest of request batches: entries, verdicts, ids, logs, rejects and reports.
 
-Everything up to the per-request report is narrow: one request row carries
-its body, its parsed entries and their verdicts, so the report is computed
-inside the row with higher-order functions and needs no shuffle.  Only the
-exploded entry tables (logs, rejects) have one row per entry.
+Requests are spread over the cores by ``request_seq`` when they arrive in
+few splits, then every ``logs`` array is exploded to one row per entry and
+each entry is judged with plain column expressions (code-generated, one pass
+per entry).  Requests without entries keep one placeholder row so that every
+request reaches its report.
+
+The per-request report is a grouped aggregate over the judged entries.  The
+entries of one request never leave the partition of their request, so the
+partial aggregate already yields one row per request; when the requests were
+spread by ``request_seq`` the aggregate needs no shuffle at all.
 
 Log ids are ``request_seq * 2**20 + index``: unique, increasing with the
 request number and with the position inside a request, stable across reruns
@@ -13,28 +19,43 @@ hold at most ``2**20 - 1`` entries (``batch_too_large`` otherwise).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.attributes import attribute_text, attributes_json
+from logweave.functions.times import parse_entry_timestamp
 from logweave.operators.validate import (
     attributes_ok,
     envelope_error,
     is_future,
     is_object,
-    judge_entries,
+    judge_entry,
     logs_array,
     parse_body,
     schema_reason,
     string_field,
 )
-from logweave.functions.times import parse_entry_timestamp
 from logweave.schema import INDEX_BITS, REJECTED_TYPE
 
 
+def spread(requests: DataFrame) -> DataFrame:
+    """Requests spread over at least as many partitions as the session has
+    cores.
+
+    Parsing and judging bodies is CPU-bound and happens per request row; a
+    small table of large bodies often arrives as one split.  Requests are then
+    hash-partitioned by ``request_seq`` (a cheap shuffle of raw rows, keeping
+    each request whole).  Inputs with enough splits are left as they are.
+    """
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    if requests.rdd.getNumPartitions() < cores:
+        return requests.repartition(cores, "request_seq")
+    return requests
+
+
 def envelopes(requests: DataFrame) -> DataFrame:
     """``request_seq, received_at, logs, error`` per request."""
-    parsed = requests.select("request_seq", "received_at", parse_body(F.col("body")).alias("document"))
+    parsed = spread(requests).select("request_seq", "received_at", parse_body(F.col("body")).alias("document"))
     return parsed.select(
         "request_seq",
         "received_at",
@@ -91,27 +112,41 @@ def entry_future_flags(requests: DataFrame) -> DataFrame:
 
 
 def judged_requests(requests: DataFrame, include_oversized: bool = False) -> DataFrame:
-    """Per request: ``request_seq, received_at, error, verdicts`` where verdicts
-    judge every entry in order (see :func:`validate.judge_entry`).
+    """One row per judged entry, plus one placeholder row (NULL ``index``) for
+    every request with no entry to judge: ``request_seq, error`` and the
+    verdict fields ``index, reason, timestamp, level, service, message,
+    attributes`` (see :func:`validate.judge_entry`).
 
-    Requests rejected as a whole get NULL verdicts, except oversized ones
-    when ``include_oversized`` asks for their entries too.
+    Entries of requests rejected as a whole are not judged, except oversized
+    ones when ``include_oversized`` asks for them.
     """
     env = envelopes(requests)
     judge = F.col("error").isNull()
     if include_oversized:
         judge = judge | (F.col("error") == "batch_too_large")
-    return env.select(
+    entries = env.select(
         "request_seq",
         "received_at",
         "error",
-        F.when(judge, judge_entries(F.col("logs"), F.col("received_at"))).alias("verdicts"),
+        F.posexplode_outer(F.when(judge, F.col("logs"))).alias("index", "entry"),
+    )
+    verdict = judge_entry(F.col("entry"), F.col("index"), F.col("received_at"))
+    return entries.select("request_seq", "error", verdict.alias("v")).select(
+        "request_seq",
+        "error",
+        F.col("v.index").alias("index"),
+        "v.reason",
+        "v.timestamp",
+        "v.level",
+        "v.service",
+        "v.message",
+        "v.attributes",
     )
 
 
 def verdicts_of(judged: DataFrame) -> DataFrame:
-    """One row per judged entry: ``request_seq`` and the verdict fields."""
-    return judged.select("request_seq", F.explode("verdicts").alias("v")).select("request_seq", "v.*")
+    """The judged entries only (placeholders dropped)."""
+    return judged.where(F.col("index").isNotNull())
 
 
 def verdict_rows(requests: DataFrame, include_oversized: bool = True) -> DataFrame:
@@ -141,7 +176,7 @@ def normalized_entries(requests: DataFrame) -> DataFrame:
     )
 
 
-def log_id(request_seq, index):
+def log_id(request_seq: Column, index: Column) -> Column:
     """``request_seq * 2**20 + index``."""
     return F.shiftleft(request_seq.cast("long"), INDEX_BITS) + index.cast("long")
 
@@ -173,7 +208,8 @@ def logs_of(judged: DataFrame) -> DataFrame:
 
 def assigned_ids(requests: DataFrame) -> DataFrame:
     """``request_seq, index, id`` of every accepted entry."""
-    return accepted_logs(requests).select("request_seq", "index", "id")
+    rows = verdicts_of(judged_requests(requests)).where(F.col("reason").isNull())
+    return rows.select("request_seq", "index", log_id(F.col("request_seq"), F.col("index")).alias("id"))
 
 
 def rejected_entries(requests: DataFrame) -> DataFrame:
@@ -193,27 +229,32 @@ def ingest_report(requests: DataFrame) -> DataFrame:
 
     ``rejected`` lists ``(index, reason)`` in index order; it is empty for
     envelope errors.  A request with no accepted entry fails with
-    ``no_valid_entries``.  Computed inside each request row, no shuffle.
+    ``no_valid_entries``.
     """
     return report_of(judged_requests(requests))
 
 
 def report_of(judged: DataFrame) -> DataFrame:
     """:func:`ingest_report` from already judged requests."""
-    rejected = F.filter(F.col("verdicts"), lambda v: v["reason"].isNotNull())
-    n_accepted = F.size(F.filter(F.col("verdicts"), lambda v: v["reason"].isNull()))
-    error = F.when(F.col("error").isNotNull(), F.col("error")).when(n_accepted == 0, F.lit("no_valid_entries"))
-    return judged.select(
+    is_entry = F.col("index").isNotNull()
+    rejected_entry = F.when(
+        is_entry & F.col("reason").isNotNull(),
+        F.struct(F.col("index").alias("index"), F.col("reason").alias("reason")),
+    )
+    per_request = judged.groupBy("request_seq").agg(
+        F.first("error").alias("envelope"),
+        F.count_if(is_entry & F.col("reason").isNull()).alias("n_accepted"),
+        F.array_sort(F.collect_list(rejected_entry)).alias("rejected"),
+    )
+    error = F.when(F.col("envelope").isNotNull(), F.col("envelope")).when(
+        F.col("n_accepted") == 0, F.lit("no_valid_entries")
+    )
+    return per_request.select(
         "request_seq",
         error.isNull().alias("ok"),
         error.alias("error"),
-        F.when(error.isNull(), n_accepted).otherwise(0).cast("long").alias("accepted"),
-        F.coalesce(
-            F.transform(rejected, lambda v: F.struct(v["index"].alias("index"), v["reason"].alias("reason"))),
-            F.array().cast(REJECTED_TYPE),
-        )
-        .cast(REJECTED_TYPE)
-        .alias("rejected"),
+        F.when(error.isNull(), F.col("n_accepted")).otherwise(F.lit(0)).cast("long").alias("accepted"),
+        F.col("rejected").cast(REJECTED_TYPE).alias("rejected"),
     )
 
 

@@ -11,8 +11,8 @@ failure is reported:
 ``invalid_service``, ``invalid_message``, ``invalid_attributes`` and last
 ``future_timestamp`` (more than five minutes after the request arrived).
 
-All checks are column expressions, usable inside higher-order functions, so
-a request's entries can be judged inside its own row without a shuffle.
+All checks are column expressions over one entry, so they compile into the
+same generated code as the rest of the projection.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logweave.functions.attributes import attribute_text
 from logweave.functions.times import parse_entry_timestamp
 from logweave.schema import FUTURE_TOLERANCE_MICROS, LEVELS, MAX_ENTRIES_PER_REQUEST
 
@@ -121,13 +120,3 @@ def judge_entry(entry: Column, index: Column, received_at: Column) -> Column:
         string_field(entry, "message").alias("message"),
         attributes.alias("attributes"),
     )
-
-
-def judge_entries(logs: Column, received_at: Column) -> Column:
-    """Verdicts for every entry of a logs array, in order."""
-    return F.transform(logs, lambda e, i: judge_entry(e, i, received_at))
-
-
-def entry_attribute_text(attributes: Column) -> Column:
-    """Attribute text map of a judged entry."""
-    return attribute_text(attributes)
