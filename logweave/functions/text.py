@@ -39,6 +39,23 @@ def like_pattern_column(q: Column) -> Column:
     return F.regexp_replace(wrapped, _ESCAPE_PAIRS, "$1$2")
 
 
+# A search text has a wildcard when, after ordinary characters and escape
+# pairs, an unescaped % or _ follows; or when it ends in a lone backslash,
+# which escapes the appended %.
+_HAS_WILDCARD = r"(?s)^(?:[^\\%_]|\\.)*(?:[%_]|\\$)"
+
+
+def plain_needle(q: Column) -> Column:
+    """For a search text without wildcards, the lower-cased literal it looks
+    for (escapes removed); NULL when the text has wildcards.
+
+    Such texts match exactly when the lower-cased message contains the needle,
+    which needs no regular expression per row.
+    """
+    literal = F.regexp_replace(q, r"(?s)\\(.)", "$1")
+    return F.when(~q.rlike(_HAS_WILDCARD), F.lower(literal))
+
+
 def message_matches(message: Column, q: str | Column) -> Column:
     """Case-insensitive ``LIKE`` of the message against search text ``q``."""
     pattern = F.lit(like_pattern(q)) if isinstance(q, str) else like_pattern_column(q)
