@@ -34,11 +34,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.ranking import PART, sorted_partitions
+from logweave.operators.search import newest_first_order
 from logweave.session import ship_package
 
-NEWEST_FIRST = [F.col("timestamp").desc(), F.col("id").desc()]
-
-
 def _advance(counts: np.ndarray, states: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Walk positions with row ``counts`` from each entry state.
 
@@ -135,7 +133,7 @@ def walk_pages(matches: DataFrame, size: int = 1000) -> DataFrame:
         raise ValueError("page size must be positive")
     ship_package()
     keys = matches.groupBy("timestamp", "id").agg(F.count(F.lit(1)).alias("m"))
-    tagged = sorted_partitions(keys, NEWEST_FIRST)
+    tagged = sorted_partitions(keys, newest_first_order())
     summaries = (
         tagged.select(PART, "m")
         .mapInPandas(_summaries(size), f"{PART} int, exit array<bigint>, closed array<bigint>")

@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 
 from logweave.operators.filters import Cursor, LogFilter, after_cursor, check_limit
 
-NEWEST_FIRST = (F.col("timestamp").desc(), F.col("id").desc())
+
+def newest_first_order() -> list:
+    """Sort keys of newest-first order: timestamp, then id, both descending."""
+    return [F.col("timestamp").desc(), F.col("id").desc()]
 
 
 def newest_first(logs: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` rows in newest-first order, numbered from 1 in ``position``."""
-    top = logs.orderBy(*NEWEST_FIRST).limit(limit)
+    top = logs.orderBy(*newest_first_order()).limit(limit)
     # The window runs over at most ``limit`` rows left after the ordered limit.
-    return top.withColumn("position", F.row_number().over(Window.orderBy(*NEWEST_FIRST)))
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*newest_first_order())))
 
 
 def latest_logs(logs: DataFrame, limit: int = 100) -> DataFrame:
