@@ -8,9 +8,9 @@ import pytest
 from logweave.plans import histogram_jobs, ingest_jobs, log_jobs
 
 
-def plan_of(df, capsys):
+def plan_of(df, capsys, mode="formatted"):
     capsys.readouterr()
-    df.explain()
+    df.explain(mode=mode)
     return capsys.readouterr().out
 
 
@@ -55,5 +55,5 @@ def test_no_python_evaluation(spark, root, capsys, job):
 
 
 def test_report_needs_no_shuffle_after_spreading(spark, root, capsys):
-    plan = plan_of(ingest_jobs.request_reports(spark, root), capsys)
-    assert plan.count("Exchange") == 1
+    plan = plan_of(ingest_jobs.request_reports(spark, root), capsys, mode="simple")
+    assert plan.count("Exchange ") == 1
