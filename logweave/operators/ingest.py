@@ -131,8 +131,9 @@ def judged_requests(requests: DataFrame, include_oversized: bool = False) -> Dat
         F.posexplode_outer(F.when(judge, F.col("logs"))).alias("index", "entry"),
     )
     verdict = judge_entry(F.col("entry"), F.col("index"), F.col("received_at"))
-    return entries.select("request_seq", "error", verdict.alias("v")).select(
+    return entries.select("request_seq", "received_at", "error", verdict.alias("v")).select(
         "request_seq",
+        "received_at",
         "error",
         F.col("v.index").alias("index"),
         "v.reason",
@@ -273,3 +274,23 @@ def reason_counts(requests: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return failed.unionByName(entries)
+
+
+# Arrival delay classes: (label, upper bound in seconds), checked in order.
+# Entries stamped after their request arrived (up to five minutes ahead is
+# accepted) are "ahead".
+DELAY_CLASSES = (("under_1m", 60), ("under_1h", 3600), ("under_1d", 86400))
+
+
+def arrival_delays(requests: DataFrame) -> DataFrame:
+    """Accepted entries per ``service`` and ``delay`` class (``ahead``,
+    ``under_1m``, ``under_1h``, ``under_1d``, ``later``): how long after their
+    own timestamp entries reached ingest.  Late entries change minute counts
+    of past minutes, so this profile says how far back counts keep moving."""
+    rows = verdicts_of(judged_requests(requests)).where(F.col("reason").isNull())
+    delay_us = F.unix_micros("received_at") - F.unix_micros("timestamp")
+    label = F.when(delay_us < 0, F.lit("ahead"))
+    for name, seconds in DELAY_CLASSES:
+        label = label.when(delay_us < F.lit(seconds * 1_000_000), F.lit(name))
+    label = label.otherwise(F.lit("later"))
+    return rows.groupBy("service", label.alias("delay")).agg(F.count(F.lit(1)).alias("n"))

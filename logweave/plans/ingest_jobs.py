@@ -100,6 +100,11 @@ def request_reports(spark: SparkSession, root: str) -> DataFrame:
     return ops.ingest_report(requests_table(spark, root))
 
 
+def ingest_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted entries per service by how long after their timestamp they arrived."""
+    return ops.arrival_delays(requests_table(spark, root))
+
+
 def quality_summary(spark: SparkSession, root: str) -> DataFrame:
     """Failed requests per error code and entries per rejection reason."""
     return ops.reason_counts(requests_table(spark, root))

@@ -119,3 +119,26 @@ def test_accepted_plus_rejected_equals_submitted(spark, data_root):
     sizes = ops.envelopes(requests).select("request_seq", F.size("logs").alias("n"))
     bad = report.join(sizes, "request_seq").where(F.col("accepted") + F.size("rejected") != F.col("n"))
     assert bad.count() == 0
+
+
+def test_arrival_delays_match_model(spark, data_root):
+    configure(spark)
+    path = table_path(os.path.join(data_root, "odd"), "log_requests")
+    requests = read_requests(spark, path)
+    got = {(r["service"], r["delay"]): r["n"] for r in ops.arrival_delays(requests).collect()}
+    want = {}
+    rows = requests.select("request_seq", F.unix_micros("received_at").alias("us"), "body").collect()
+    for r in rows:
+        received = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=r["us"])
+        error, logs = ingest_model.envelope_error(r["body"])
+        if error is not None:
+            continue
+        for e in logs:
+            if ingest_model.reason(e, received) is not None:
+                continue
+            delay = (received - ingest_model.parse_ts(e["timestamp"])).total_seconds()
+            label = "ahead" if delay < 0 else "under_1m" if delay < 60 else "under_1h" if delay < 3600 else (
+                "under_1d" if delay < 86400 else "later"
+            )
+            want[(e["service"], label)] = want.get((e["service"], label), 0) + 1
+    assert got == want
