@@ -33,7 +33,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.operators.ranking import PART, sorted_partitions
+from logweave.operators.ranking import PART, sorted_partitions, with_positions
 from logweave.operators.search import newest_first_order
 from logweave.session import ship_package
 
@@ -127,12 +127,23 @@ def _labeller(size: int, entries: dict[int, tuple[int, int]]):
 def walk_pages(matches: DataFrame, size: int = 1000) -> DataFrame:
     """``page, position, id`` for every row a full keyset page walk returns.
 
-    ``matches`` needs ``timestamp`` and ``id`` columns.
+    ``matches`` needs ``timestamp`` and ``id`` columns.  Rows without a
+    timestamp sort first (descending order with NULLs first) and can only be
+    returned on the first page: no cursor has rows "after" it among them, and
+    a first page that ends on such a row ends the walk.
     """
     if size < 1:
         raise ValueError("page size must be positive")
     ship_package()
-    keys = matches.groupBy("timestamp", "id").agg(F.count(F.lit(1)).alias("m"))
+    undated = matches.where(F.col("timestamp").isNull()).select("id")
+    n_undated = undated.count()
+    first_page = with_positions(undated, [F.col("id").desc()]).where(F.col("position") <= F.lit(size))
+    first_page = first_page.select(F.lit(1).alias("page"), "position", "id")
+    if n_undated >= size:
+        return first_page
+
+    dated = matches.where(F.col("timestamp").isNotNull())
+    keys = dated.groupBy("timestamp", "id").agg(F.count(F.lit(1)).alias("m"))
     tagged = sorted_partitions(keys, newest_first_order())
     summaries = (
         tagged.select(PART, "m")
@@ -140,10 +151,11 @@ def walk_pages(matches: DataFrame, size: int = 1000) -> DataFrame:
         .collect()
     )
     entries: dict[int, tuple[int, int]] = {}
-    state, pages = 0, 0
+    state, pages = n_undated, 0
     for row in sorted(summaries, key=lambda r: r[PART]):
         entries[row[PART]] = (state, pages)
         state, pages = row["exit"][state], pages + row["closed"][state]
-    return tagged.select(PART, "id", "m").mapInPandas(
+    walked = tagged.select(PART, "id", "m").mapInPandas(
         _labeller(size, entries), "page int, position int, id bigint"
     )
+    return first_page.unionByName(walked) if n_undated else walked

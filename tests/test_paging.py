@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 
 
 def sequential_walk(rows, size):
-    """Follow keyset cursors page by page, as a client would."""
-    order = sorted(rows, key=lambda r: (r[0], r[1]), reverse=True)
+    """Follow keyset cursors page by page, as a client would.  Rows without a
+    time sort first and never follow a cursor."""
+    undated = sorted((r for r in rows if r[0] is None), key=lambda r: r[1], reverse=True)
+    dated = sorted((r for r in rows if r[0] is not None), key=lambda r: (r[0], r[1]), reverse=True)
+    order = undated + dated
     out, page, cursor = [], 1, None
     while True:
-        after = [r for r in order if cursor is None or r[0] < cursor[0] or (r[0] == cursor[0] and r[1] < cursor[1])]
+        if cursor is not None and cursor[0] is None:
+            return out
+        after = order if cursor is None else [
+            r for r in dated if r[0] < cursor[0] or (r[0] == cursor[0] and r[1] < cursor[1])
+        ]
         chunk = after[: size + 1]
         for pos, r in enumerate(chunk[:size], start=1):
             out.append((page, pos, r[1]))
@@ -40,10 +47,10 @@ def made_up_rows(seed, n, hot_share):
 
 
 @pytest.mark.parametrize("size", [1, 3, 7, 50])
-@pytest.mark.parametrize("seed,hot", [(1, 0.0), (2, 0.34)])
-def test_walk_matches_sequential(spark, size, seed, hot):
+@pytest.mark.parametrize("seed,hot,undated", [(1, 0.0, 0), (2, 0.34, 0), (3, 0.0, 5), (4, 0.1, 60)])
+def test_walk_matches_sequential(spark, size, seed, hot, undated):
     configure(spark)
-    rows = made_up_rows(seed, 600, hot)
+    rows = made_up_rows(seed, 600, hot) + [(None, i % 9) for i in range(undated)]
     df = spark.createDataFrame(rows, "timestamp timestamp, id long").repartition(5)
     got = sorted(tuple(r) for r in walk_pages(df, size).collect())
     assert got == sorted(sequential_walk(rows, size))
