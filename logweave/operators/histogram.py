@@ -28,9 +28,6 @@ from logweave.functions.times import bucket_start, ceil_minute, parse_time_argum
 from logweave.operators.filters import LogFilter, check_level
 from logweave.schema import BUCKET_WIDTHS, GROUP_BY_COLUMNS
 
-HISTOGRAM_COLUMNS = ("start", "group", "count")
-
-
 def check_histogram_args(since: object, until: object, bucket: object, group_by: object) -> tuple[dt.datetime, dt.datetime]:
     """Validate the required range and width and the optional split."""
     if since is None or until is None or bucket is None:

@@ -1,0 +1 @@
+"""Structured Streaming ingest of request files into the log store."""

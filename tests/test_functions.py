@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from logweave.functions.render import bucket_text, id_text, timestamp_text
 from logweave.functions.attributes import attribute_text, attribute_tokens, parse_attributes
 from logweave.functions.text import like_pattern, like_pattern_column, message_matches, plain_needle
 from logweave.functions.times import bucket_start, parse_argument_time, parse_entry_timestamp, parse_time_argument
@@ -161,3 +162,12 @@ def test_buckets_floor_before_1970(spark):
     df = spark.createDataFrame([(dt.datetime(1969, 12, 31, 23, 59, 30),)], "ts timestamp")
     row = df.select(F.unix_micros(bucket_start(F.col("ts"), "5m")).alias("b")).first()
     assert row["b"] == -300_000_000
+
+
+def test_rendering(spark):
+    configure(spark)
+    df = spark.createDataFrame([(12, dt.datetime(2026, 8, 20, 10, 0, 0, 123987))], "id long, ts timestamp")
+    row = df.select(
+        id_text(F.col("id")).alias("i"), timestamp_text(F.col("ts")).alias("t"), bucket_text(F.col("ts")).alias("b")
+    ).first()
+    assert (row["i"], row["t"], row["b"]) == ("12", "2026-08-20T10:00:00.123Z", "2026-08-20 10:00:00+00")
