@@ -11,8 +11,10 @@ an append-only commit table:
   commit table.  Readers keep the partitions of committed batches only, so a
   batch that failed between two writes stays invisible until it is retried.
 
-Minute counts are stored as deltas and summed when read; compaction folds
-them into a new version of the table (see :class:`VersionedTable`).
+Minute counts are stored as deltas and summed when read.  Compaction
+rewrites the visible batches into one batch (large time-sorted log files,
+one count row per key) and publishes it with a commit row that names the
+batches it replaces; readers skip replaced batches.
 
 The protocol assumes one writer per store.  Partition filters use literal
 batch ids, so Spark prunes uncommitted partitions before listing their files.
@@ -29,6 +31,7 @@ from logweave.operators.rollup import compact_rollup
 from logweave.schema import ROLLUP_COLUMNS
 
 BATCH = "ingest_batch"
+COMMIT_SCHEMA = f"{BATCH} string, replaces array<string>"
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
@@ -122,19 +125,57 @@ class LogStore:
     def write_reports(self, batch: str, reports: DataFrame) -> None:
         self._overwrite_batch(reports, self.reports_path, batch, ())
 
-    def commit(self, spark: SparkSession, batch: str) -> None:
-        """Make every table's ``batch`` partition visible to readers."""
-        spark.createDataFrame([(batch,)], f"{BATCH} string").withColumn(
+    def commit(self, spark: SparkSession, batch: str, replaces: list[str] | tuple[str, ...] = ()) -> None:
+        """Make every table's ``batch`` partition visible to readers, and hide
+        the batches it ``replaces`` (used by compaction)."""
+        spark.createDataFrame([(batch, list(replaces))], COMMIT_SCHEMA).withColumn(
             "committed_at", F.current_timestamp()
         ).write.mode("append").parquet(self.commits_path)
 
+    def compact(self, spark: SparkSession, batch: str, partitions: int | None = None) -> list[str]:
+        """Rewrite all visible batches into the one batch ``batch``.
+
+        Logs are range-partitioned by date and time, so each file is large and
+        covers a narrow time range even for a date holding most rows; minute
+        counts are folded to one row per key; rejects and reports are carried
+        over.  One commit row publishes the new batch and hides the replaced
+        ones, so readers see either the old batches or the compacted one.
+        Returns the replaced batch ids.
+        """
+        if _has_data(spark, self.commits_path):
+            known = {r[0] for r in spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).select(BATCH).collect()}
+            if batch in known:
+                raise ValueError(f"batch {batch!r} already exists; compaction needs a new batch id")
+        replaced = self.committed(spark)
+        if not replaced:
+            return []
+        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        logs = self.logs(spark)
+        if logs is not None:
+            clustered = logs.drop(BATCH).repartitionByRange(n, "log_date", "timestamp")
+            self.write_logs(batch, clustered)
+        deltas = self.rollup_deltas(spark)
+        if deltas is not None:
+            self.write_rollup(batch, compact_rollup(deltas.select(*ROLLUP_COLUMNS)))
+        rejects = self.rejects(spark)
+        if rejects is not None:
+            self.write_rejects(batch, rejects.drop(BATCH))
+        reports = self.reports(spark)
+        if reports is not None:
+            self.write_reports(batch, reports.drop(BATCH))
+        self.commit(spark, batch, replaced)
+        return replaced
+
     # -- reading ---------------------------------------------------------------
 
     def committed(self, spark: SparkSession) -> list[str]:
-        """Ids of committed batches (one small row per batch)."""
+        """Ids of the visible batches: committed and not replaced by a later
+        compaction (one small row per commit)."""
         if not _has_data(spark, self.commits_path):
             return []
-        return sorted({r[0] for r in spark.read.parquet(self.commits_path).select(BATCH).distinct().collect()})
+        rows = spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).collect()
+        hidden = {b for r in rows for b in (r["replaces"] or [])}
+        return sorted({r[BATCH] for r in rows} - hidden)
 
     def _read_committed(self, spark: SparkSession, path: str) -> DataFrame | None:
         batches = self.committed(spark)

@@ -51,6 +51,25 @@ def test_uncommitted_batch_is_invisible_and_retry_is_harmless(spark):
     assert totals(spark, store) == (4, 4, 4)
 
 
+def test_compaction_keeps_every_row(spark):
+    configure(spark)
+    store = LogStore(scratch_dir(spark, "compact-test"))
+    for i in range(3):
+        ingest(requests_df(spark, [[entry(i), entry(i + 1, service="db")], [{"level": "x"}]], first_seq=10 * i + 1), store, f"b{i}")
+    before_logs = sorted(store.logs(spark).drop("ingest_batch").collect())
+    before_rollup = sorted(store.rollup(spark).collect())
+    before_rejects = sorted(store.rejects(spark).drop("ingest_batch").collect())
+    replaced = store.compact(spark, "k1", partitions=2)
+    assert replaced == ["b0", "b1", "b2"]
+    assert store.committed(spark) == ["k1"]
+    assert sorted(store.logs(spark).drop("ingest_batch").collect()) == before_logs
+    assert sorted(store.rollup(spark).collect()) == before_rollup
+    assert sorted(store.rejects(spark).drop("ingest_batch").collect()) == before_rejects
+    assert totals(spark, store) == (6, 6, 6)
+    ingest(requests_df(spark, [[entry(9)]], first_seq=100), store, "b3")
+    assert totals(spark, store) == (7, 7, 7)
+
+
 def test_versioned_table_switches_whole(spark):
     configure(spark)
     table = VersionedTable(scratch_dir(spark, "versions"))
