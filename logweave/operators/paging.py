@@ -16,7 +16,7 @@ one starts.  It is computed without a driver loop over pages:
    the current page" (``0 .. size-1``): for every entry state, the exit state
    and the number of pages it closes.  The summary has ``size`` entries per
    partition, whatever the partition's size.
-4. The driver chains these summaries in partition order, which gives every
+4. The Spark driver chains these summaries in partition order, which gives every
    partition its entry state and the number of pages before it.
 5. Each partition labels its rows with page and position, in parallel.
 

@@ -1,4 +1,4 @@
-"""Column functions against plain-Python references."""
+"""Column functions against plain-Python models."""
 
 import datetime as dt
 import decimal
@@ -69,7 +69,7 @@ def test_tokens_keep_keys_apart(spark):
     assert got == [["3:a=b=c"], ["1:a=b=c"], None, ["1:b=1", "1:🔑=x"]]
 
 
-def like_reference(message: str, q: str) -> bool:
+def like_model(message: str, q: str) -> bool:
     """LIKE of ``%q%`` with % and _ wildcards and backslash escapes."""
     pattern = "%" + q + "%"
     out, i = [], 0
@@ -89,7 +89,7 @@ MESSAGES = ["cache_miss on shard 1", "CACHE MISS", "cache-miss", "deadlock", "de
 TEXTS = ["cache_miss", "cache\\_miss", "dead\\lock", "90%", "", "%", "_", "a_b", "x\\%y", "ends\\", "DEAD"]
 
 
-def test_message_search_matches_reference(spark):
+def test_message_search_matches_model(spark):
     configure(spark)
     rows = [(m, q) for m in MESSAGES for q in TEXTS]
     df = spark.createDataFrame(rows, "message string, q string")
@@ -100,7 +100,7 @@ def test_message_search_matches_reference(spark):
         .alias("by_needle"),
     ).collect()
     for (message, q), row in zip(rows, got, strict=True):
-        want = like_reference(message.lower(), q.lower())
+        want = like_model(message.lower(), q.lower())
         assert row["by_column"] == want, (message, q)
         assert row["by_needle"] == want, (message, q)
         assert spark.createDataFrame([(message,)], "message string").select(
