@@ -137,10 +137,12 @@ def walk_pages(matches: DataFrame, size: int = 1000) -> DataFrame:
     ship_package()
     undated = matches.where(F.col("timestamp").isNull()).select("id")
     n_undated = undated.count()
-    first_page = with_positions(undated, [F.col("id").desc()]).where(F.col("position") <= F.lit(size))
-    first_page = first_page.select(F.lit(1).alias("page"), "position", "id")
-    if n_undated >= size:
-        return first_page
+    first_page = None
+    if n_undated:
+        numbered = with_positions(undated, [F.col("id").desc()]).where(F.col("position") <= F.lit(size))
+        first_page = numbered.select(F.lit(1).alias("page"), "position", "id")
+        if n_undated >= size:
+            return first_page
 
     dated = matches.where(F.col("timestamp").isNotNull())
     keys = dated.groupBy("timestamp", "id").agg(F.count(F.lit(1)).alias("m"))
@@ -158,4 +160,4 @@ def walk_pages(matches: DataFrame, size: int = 1000) -> DataFrame:
     walked = tagged.select(PART, "id", "m").mapInPandas(
         _labeller(size, entries), "page int, position int, id bigint"
     )
-    return first_page.unionByName(walked) if n_undated else walked
+    return walked if first_page is None else first_page.unionByName(walked)
