@@ -190,23 +190,43 @@ def accepted_logs(requests: DataFrame) -> DataFrame:
     return logs_of(judged_requests(requests))
 
 
-def logs_of(judged: DataFrame) -> DataFrame:
-    """:func:`accepted_logs` from already judged requests."""
-    rows = verdicts_of(judged).where(F.col("reason").isNull())
-    return rows.select(
+LOG_ROW_COLUMNS = (
+    "request_seq", "index", "id", "timestamp", "level", "service", "message", "attributes", "attr_text", "log_date"
+)
+
+
+def ingest_rows(judged: DataFrame) -> DataFrame:
+    """Judged rows in their stored form: ``request_seq, error, index,
+    reason`` plus, for accepted entries, the log columns ``id, timestamp,
+    level, service, message, attributes`` (JSON text), ``attr_text`` and
+    ``log_date``.  Holds only plain column types, which cache compactly."""
+    accepted = F.col("index").isNotNull() & F.col("reason").isNull()
+
+    def kept(column: Column) -> Column:
+        return F.when(accepted, column)
+
+    return judged.select(
         "request_seq",
+        "error",
         "index",
-        log_id(F.col("request_seq"), F.col("index")).alias("id"),
-        "timestamp",
-        "level",
-        "service",
-        "message",
-        attributes_json(F.col("attributes")).alias("attributes"),
-        attribute_text(F.col("attributes")).alias("attr_text"),
-        F.to_date("timestamp").alias("log_date"),
+        "reason",
+        kept(log_id(F.col("request_seq"), F.col("index"))).alias("id"),
+        kept(F.col("timestamp")).alias("timestamp"),
+        kept(F.col("level")).alias("level"),
+        kept(F.col("service")).alias("service"),
+        kept(F.col("message")).alias("message"),
+        kept(attributes_json(F.col("attributes"))).alias("attributes"),
+        kept(attribute_text(F.col("attributes"))).alias("attr_text"),
+        kept(F.to_date("timestamp")).alias("log_date"),
     )
 
 
+def logs_of(judged: DataFrame) -> DataFrame:
+    """:func:`accepted_logs` from judged requests or from :func:`ingest_rows`."""
+    rows = judged if "attr_text" in judged.columns else ingest_rows(judged)
+    return verdicts_of(rows).where(F.col("reason").isNull()).select(*LOG_ROW_COLUMNS)
+
+
 def assigned_ids(requests: DataFrame) -> DataFrame:
     """``request_seq, index, id`` of every accepted entry."""
     rows = verdicts_of(judged_requests(requests)).where(F.col("reason").isNull())

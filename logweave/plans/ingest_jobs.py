@@ -1,7 +1,8 @@
 """Ingest jobs over recorded requests, and the table jobs that write results.
 
-The batch ingest (:func:`ingest`) judges every request once, keeps that
-result in memory for the four outputs, writes them into the batch's own
+The batch ingest (:func:`ingest`) judges every request once, keeps the
+judged rows in their stored form (plain columns) in memory for the four
+outputs, writes them into the batch's own
 partitions and commits last.  Jobs that write return the written table read
 back, from a fresh folder under the session's checkpoint root.
 """
@@ -35,16 +36,16 @@ def ingest(requests: DataFrame, store: LogStore, batch: str) -> None:
     a rerun or a retry after a failure changes nothing.
     """
     spark = requests.sparkSession
-    judged = ops.judged_requests(requests).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = ops.ingest_rows(ops.judged_requests(requests)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        logs = ops.logs_of(judged)
+        logs = ops.logs_of(rows)
         store.write_logs(batch, logs)
         store.write_rollup(batch, rollup_minutes(logs))
-        store.write_rejects(batch, ops.rejects_of(judged))
-        store.write_reports(batch, ops.report_of(judged))
+        store.write_rejects(batch, ops.rejects_of(rows))
+        store.write_reports(batch, ops.report_of(rows))
         store.commit(spark, batch)
     finally:
-        judged.unpersist()
+        rows.unpersist()
 
 
 # -- entry-level views ----------------------------------------------------------
