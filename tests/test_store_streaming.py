@@ -18,6 +18,7 @@ RECEIVED = dt.datetime(2026, 8, 20, 12, 0, 0)
 
 
 def entry(minute, service="api", level="info", message="m"):
+    """A made-up log entry for these tests."""
     return {"timestamp": f"2026-08-20T10:{minute:02d}:00Z", "level": level, "service": service, "message": message}
 
 
