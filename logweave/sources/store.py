@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,12 +35,16 @@ BATCH = "ingest_batch"
 COMMIT_SCHEMA = f"{BATCH} string, replaces array<string>"
 
 
+_MISSING_TABLE = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
 def _has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """True when ``path`` holds a readable Parquet table; False when nothing
+    was written there yet."""
     try:
         spark.read.parquet(path).schema
-    except Exception as exc:  # a folder that was never written
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() in _MISSING_TABLE:
             return False
         raise
     return True
