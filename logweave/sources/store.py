@@ -196,21 +196,28 @@ class LogStore:
         return self._read_committed(spark, self.rollup_path)
 
     def rollup(self, spark: SparkSession) -> DataFrame | None:
-        """Current minute counts: the base version plus committed deltas,
-        one row per key."""
+        """Current minute counts: the base version plus committed deltas, one
+        row per key.
+
+        ``log_date`` (the date of ``bucket_start``) stays a grouping column, so
+        a filter on it passes through the aggregate and prunes date
+        partitions of the deltas.
+        """
         parts = []
         base = self.rollup_base.read(spark)
         if base is not None:
-            parts.append(base.select(*ROLLUP_COLUMNS))
+            parts.append(base.select(*ROLLUP_COLUMNS).withColumn("log_date", F.to_date("bucket_start")))
         deltas = self.rollup_deltas(spark)
         if deltas is not None:
-            parts.append(deltas.select(*ROLLUP_COLUMNS))
+            parts.append(deltas.select(*ROLLUP_COLUMNS, "log_date"))
         if not parts:
             return None
         rows = parts[0]
         for more in parts[1:]:
             rows = rows.unionByName(more)
-        return compact_rollup(rows)
+        return rows.groupBy("bucket_start", "service", "level", "log_date").agg(
+            F.sum("count").cast("bigint").alias("count")
+        )
 
     def rejects(self, spark: SparkSession) -> DataFrame | None:
         return self._read_committed(spark, self.rejects_path)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweave.operators import ingest as ops
+from logweave.operators.histogram import log_histogram
 from logweave.plans.ingest_jobs import ingest
 from logweave.schema import REQUESTS_SCHEMA
 from logweave.session import configure, scratch_dir
@@ -71,6 +72,22 @@ def test_compaction_keeps_every_row(spark):
     assert totals(spark, store) == (7, 7, 7)
 
 
+def test_store_histogram_prunes_dates(spark, capsys):
+    configure(spark)
+    store = LogStore(scratch_dir(spark, "prune-test"))
+    ingest(requests_df(spark, [[entry(1), entry(2, level="error")]]), store, "b1")
+    hist = log_histogram(
+        store.logs(spark), since="2026-08-20T00:00:00Z", until="2026-08-21T00:00:00Z", bucket="1h",
+        group_by="level", rollup=store.rollup(spark),
+    )
+    assert [(r["group"], r["count"]) for r in hist.collect()] == [("error", 1), ("info", 1)]
+    capsys.readouterr()
+    hist.explain(mode="formatted")
+    plan = capsys.readouterr().out
+    partition_filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert any("(log_date" in line and ">= 2026-08-20" in line for line in partition_filters)
+
+
 def test_versioned_table_switches_whole(spark):
     configure(spark)
     table = VersionedTable(scratch_dir(spark, "versions"))
