@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from logweave.functions.attributes import attribute_text, attributes_match, parse_attributes
 from logweave.functions.text import message_matches
 from logweave.functions.times import parse_time_argument, utc_literal
-from logweave.schema import DEFAULT_PAGE_SIZE, LEVELS, MAX_PAGE_SIZE
+from logweave.schema import LEVELS, MAX_PAGE_SIZE
 
 
 def check_level(level: str | None) -> str | None:
@@ -153,7 +153,6 @@ def after_cursor(logs: DataFrame, cursor: Cursor) -> Column:
 
 __all__ = [
     "Cursor",
-    "DEFAULT_PAGE_SIZE",
     "LogFilter",
     "after_cursor",
     "attribute_text_of",
