@@ -15,7 +15,8 @@ one starts.  It is computed without a driver loop over pages:
 3. Each partition summarises itself as a state machine over "rows already on
    the current page" (``0 .. size-1``): for every entry state, the exit state
    and the number of pages it closes.  The summary has ``size`` entries per
-   partition, whatever the partition's size.
+   partition, whatever the partition's size; a partition without repeated
+   positions sends only its row count, since its walk is plain counting.
 4. The Spark driver chains these summaries in partition order, which gives every
    partition its entry state and the number of pages before it.
 5. Each partition labels its rows with page and position, in parallel.
@@ -68,14 +69,25 @@ def _summaries(size: int):
         states = np.arange(size, dtype=np.int64)
         closed = np.zeros(size, dtype=np.int64)
         part = None
+        rows = 0
+        repeated = False
         for batch in batches:
             if batch.empty:
                 continue
             part = int(batch[PART].iloc[0])
-            states, more = _advance(batch["m"].to_numpy(np.int64), states, size)
+            counts = batch["m"].to_numpy(np.int64)
+            rows += int(counts.sum())
+            repeated = repeated or bool((counts > 1).any())
+            states, more = _advance(counts, states, size)
             closed += more
-        if part is not None:
-            yield pd.DataFrame({PART: [part], "exit": [states.tolist()], "closed": [closed.tolist()]})
+        if part is None:
+            return
+        if repeated:
+            yield pd.DataFrame({PART: [part], "rows": [rows], "exit": [states.tolist()], "closed": [closed.tolist()]})
+        else:
+            # Without repeated positions the walk is plain counting, so the
+            # row count alone describes the partition.
+            yield pd.DataFrame({PART: [part], "rows": [rows], "exit": [None], "closed": [None]})
 
     return summarise
 
@@ -149,14 +161,17 @@ def walk_pages(matches: DataFrame, size: int = 1000) -> DataFrame:
     tagged = sorted_partitions(keys, newest_first_order())
     summaries = (
         tagged.select(PART, "m")
-        .mapInPandas(_summaries(size), f"{PART} int, exit array<bigint>, closed array<bigint>")
+        .mapInPandas(_summaries(size), f"{PART} int, rows bigint, exit array<bigint>, closed array<bigint>")
         .collect()
     )
     entries: dict[int, tuple[int, int]] = {}
     state, pages = n_undated, 0
     for row in sorted(summaries, key=lambda r: r[PART]):
         entries[row[PART]] = (state, pages)
-        state, pages = row["exit"][state], pages + row["closed"][state]
+        if row["exit"] is None:
+            state, pages = (state + row["rows"]) % size, pages + (state + row["rows"]) // size
+        else:
+            state, pages = row["exit"][state], pages + row["closed"][state]
     walked = tagged.select(PART, "id", "m").mapInPandas(
         _labeller(size, entries), "page int, position int, id bigint"
     )
