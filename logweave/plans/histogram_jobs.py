@@ -38,7 +38,7 @@ FROM stored_logs GROUP BY ALL
 
 def compacted_counts(spark: SparkSession, root: str) -> DataFrame:
     """Minute count deltas folded into one row per key (lazy form of the
-    compaction job in :mod:`logweave.plans.table_jobs`)."""
+    compaction job :func:`logweave.plans.ingest_jobs.compacted_rollup`)."""
     return compact_rollup(minute_counts(spark, root))
 
 
