@@ -72,3 +72,10 @@ def test_positions_are_global(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v"))
     got = with_positions(df, [F.col("v").desc()]).collect()
     assert sorted((r["position"], r["v"]) for r in got) == [(i + 1, 4999 - i) for i in range(5000)]
+
+
+def test_empty_inputs(spark):
+    configure(spark)
+    empty = spark.createDataFrame([], "timestamp timestamp, id long")
+    assert walk_pages(empty, 10).count() == 0
+    assert with_positions(spark.createDataFrame([], "v long"), [F.col("v").asc()]).count() == 0
