@@ -1,5 +1,5 @@
 """Entry-level ingest views against the plain-Python JSON model, over the
-request table with odd rows."""
+recorded request tables (including the copy with odd rows)."""
 
 import datetime as dt
 import json
@@ -14,10 +14,10 @@ from logweave.session import configure
 from logweave.sources.tables import read_requests, table_path
 
 
-@pytest.fixture(scope="module")
-def requests(spark, data_root):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def requests(spark, data_root, request):
     configure(spark)
-    return read_requests(spark, table_path(os.path.join(data_root, "odd"), "log_requests"))
+    return read_requests(spark, table_path(os.path.join(data_root, request.param), "log_requests"))
 
 
 @pytest.fixture(scope="module")
