@@ -93,3 +93,24 @@ def test_normalized_entries(requests, model):
         if ingest_model.schema_reason(e) is None:
             want[k] = (ingest_model.parse_ts(e["timestamp"]), e["level"], e["service"], e["message"], e.get("attributes", {}))
     assert got == want
+
+
+def test_accepted_logs(requests, model):
+    rows = ops.accepted_logs(requests).select(
+        "request_seq", "index", "id", F.unix_micros("timestamp").alias("us"), "level", "service", "message",
+        "attributes", "attr_text", "log_date",
+    )
+    got = {(r["request_seq"], r["index"]): r for r in rows.collect()}
+    want = {}
+    for (seq, i), (received, e) in model.items():
+        if ingest_model.reason(e, received) is None:
+            want[(seq, i)] = e
+    assert got.keys() == want.keys()
+    for key, e in want.items():
+        r = got[key]
+        ts = ingest_model.parse_ts(e["timestamp"])
+        assert r["id"] == (key[0] << 20) + key[1]
+        assert (_micros(r["us"]), r["level"], r["service"], r["message"]) == (ts, e["level"], e["service"], e["message"])
+        assert json.loads(r["attributes"]) == e.get("attributes", {})
+        assert set(r["attr_text"] or {}) == set(e.get("attributes", {}))
+        assert r["log_date"] == ts.date()
