@@ -25,7 +25,7 @@ from logweave.llm.runtime import filled_texts, list_column, with_columns
 
 NO_MERGE = 1 << 40
 SHORT_WORD = 256  # bytes up to which scanning the rank array beats a heap
-KEPT_CHUNKS = 1_000_000  # encoded chunks remembered by a task before it starts afresh
+KEPT_CHUNKS = 500_000  # encoded chunks remembered by a task before it starts afresh
 
 
 def byte_letters() -> dict[str, int]:
@@ -74,7 +74,7 @@ class BytePairCodec:
         chunks, known = CHUNK.findall(text), self.known
         if len(known) > KEPT_CHUNKS:
             known.clear()
-        for chunk in set(chunks) - known.keys():
+        for chunk in [chunk for chunk in set(chunks) if chunk not in known]:
             known[chunk] = tuple(chain.from_iterable(self.encode_word(w.encode()) for w in PRETOKEN.findall(chunk)))
         return chain.from_iterable([known[chunk] for chunk in chunks])
 

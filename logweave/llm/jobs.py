@@ -4,16 +4,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.bpe import decode_ids, encode_texts
+from logweave.llm.language_id import identify_languages, learn_languages
+from logweave.llm.repetition import MEASURES, measure_repetition
 from logweave.llm.runtime import read_table
 from logweave.llm.token_counts import count_tokens
 from logweave.session import scratch_dir
 
 VOCABULARY = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+MOST_REPEATED = 0.3  # share of a document's words that may lie in repeated passages
+LONGEST_REPEAT = 100  # words of the longest passage that a document may hold twice
+
+
+def fold(column: str, folds: int) -> Column:
+    """A row's fold, from the checksum of its id as text."""
+    return F.crc32(F.col(column).cast("string")) % folds
 
 
 def tokenizer_text(folder: str | None = None) -> str:
@@ -40,3 +49,24 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents")
     counts = count_tokens(docs, tokenizer_text(), scratch_dir(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_repetition(spark: SparkSession, tables: str) -> DataFrame:
+    """Repetition measures of every document and whether quality rules keep it."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    measured = measure_repetition(docs, least_words=8)
+    repeated, words = F.col("n_repeat_words"), F.col("n_words")
+    failed = (words < 20) | (100 * repeated > 30 * words)
+    return measured.select(
+        "doc_id", *MEASURES[:-1], failed.alias("base_failed"),
+        (~failed & (repeated <= MOST_REPEATED * words) & (F.col("longest_repeat") <= LONGEST_REPEAT)).alias("kept"),
+        "longest_repeat", "repeats",
+    )
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.coalesce(fold("doc_id", 4) == 2, F.lit(False)))
+    trees = learn_languages(docs.where(~F.col("held_out")))
+    return identify_languages(docs.drop("lang"), trees).select("doc_id", "held_out", "lang_pred", "score")

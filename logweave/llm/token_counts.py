@@ -22,7 +22,8 @@ from logweave.llm.pretokens import CHUNK
 from logweave.llm.runtime import filled_texts
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens bigint"
-KEPT_CHUNKS = 1_000_000  # counted chunks remembered by a task before it starts afresh
+KEPT_CHUNKS = 500_000  # counted chunks remembered by a task before it starts afresh
+ENCODED_AT_ONCE = 20_000  # chunks given to the library in one call
 
 
 class TokenCounter:
@@ -48,12 +49,14 @@ class TokenCounter:
         chunks = [CHUNK.findall(text) if ok else [] for text, ok in zip(texts, plain)]
         if len(self.known) > KEPT_CHUNKS:
             self.known.clear()
-        self._learn(set().union(*chunks) - self.known.keys())
+        new = [chunk for chunk in set().union(*chunks) if chunk not in self.known]
+        for start in range(0, len(new), ENCODED_AT_ONCE):
+            self._learn(new[start : start + ENCODED_AT_ONCE])
         known = self.known.__getitem__
         # Special tokens take part in splitting, so such texts are encoded whole.
         return [sum(map(known, c)) if ok else len(self._ids(t)) for t, c, ok in zip(texts, chunks, plain)]
 
-    def _learn(self, chunks: set[str]) -> None:
+    def _learn(self, chunks: list[str]) -> None:
         """Encode new chunks in one call: a line each, as no pretoken crosses a
         single line end between words."""
         words = [chunk for chunk in chunks if not chunk.isspace()]
