@@ -9,15 +9,26 @@ from pyspark.sql import functions as F
 
 from logweave.llm.bpe import decode_ids, encode_texts
 from logweave.llm.language_id import identify_languages, learn_languages
+from logweave.llm.line_quality import learn_quality, score_quality
 from logweave.llm.repetition import MEASURES, measure_repetition
 from logweave.llm.runtime import read_table
 from logweave.llm.token_counts import count_tokens
+from logweave.llm.toxicity import learn_toxicity, score_toxicity
+from logweave.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from logweave.session import scratch_dir
 
 VOCABULARY = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+GOOD_QUALITY = 0.3  # score from which a document counts as good
 MOST_REPEATED = 0.3  # share of a document's words that may lie in repeated passages
 LONGEST_REPEAT = 100  # words of the longest passage that a document may hold twice
+PAGE_RULES = [
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+]
 
 
 def fold(column: str, folds: int) -> Column:
@@ -70,3 +81,26 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = docs.withColumn("held_out", F.coalesce(fold("doc_id", 4) == 2, F.lit(False)))
     trees = learn_languages(docs.where(~F.col("held_out")))
     return identify_languages(docs.drop("lang"), trees).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document, learned from labels of four fifths of them."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables, "labels").where(fold("doc_id", 5) != 0)
+    scored = score_quality(docs, learn_quality(docs, labels))
+    return scored.select(
+        "doc_id", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
+        "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity categories of every document and whether it is toxic."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    chain = learn_toxicity(docs, read_table(spark, tables, "labels"))
+    return score_toxicity(docs, chain).drop("text").withColumn("toxic", F.col("toxic_score") >= 0.5)
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each crawled page's address is allowed or blocked."""
+    return judge_urls(read_table(spark, tables, "pages"), PAGE_RULES)

@@ -25,3 +25,17 @@ def sample_rows(rows: DataFrame, strata: list[str], per_stratum: int) -> list[Ro
             same &= F.col(name).eqNullSafe(F.lit(limit[name]))
         wanted |= same & (F.col("sample_order") <= limit["last"])
     return marked.where(wanted).dropDuplicates(["sample_order"]).orderBy("sample_order").drop("sample_order").collect()
+
+
+def sample_texts(docs: DataFrame, labels: DataFrame, strata: list[str], per_stratum: int, id_column: str, column: str, longest: int) -> list[Row]:
+    """``(id, *strata, text)`` of a bounded sample of labelled documents.
+
+    Only ids and labels are ranked; then the sampled ones, a fixed number of
+    rows, are sent to the documents.  Documents without text or with more than
+    ``longest`` characters are left out.
+    """
+    schema = labels.select(id_column, *strata).schema
+    chosen = sample_rows(labels.select(id_column, *strata).where(F.col(id_column).isNotNull()), strata, per_stratum)
+    few = F.broadcast(docs.sparkSession.createDataFrame(chosen, schema))
+    texts = docs.select(id_column, column).where(F.length(column) <= longest)
+    return texts.join(few, id_column).select(id_column, *strata, column).orderBy(id_column, *strata, column).collect()
