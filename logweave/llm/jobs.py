@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.bpe import decode_ids, encode_texts
+from logweave.llm.decontamination import find_benchmark
 from logweave.llm.language_id import identify_languages, learn_languages
 from logweave.llm.line_quality import learn_quality, score_quality
 from logweave.llm.repetition import MEASURES, measure_repetition
@@ -104,3 +105,13 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each crawled page's address is allowed or blocked."""
     return judge_urls(read_table(spark, tables, "pages"), PAGE_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of every document that repeat ten-word passages of the benchmark."""
+    docs, benchmark = (read_table(spark, tables, name) for name in ("documents", "benchmark"))
+    found = find_benchmark(docs, benchmark, scratch_dir(spark, "word-index"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
