@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from logweave.llm.bpe import decode_ids, encode_texts
 from logweave.llm.decontamination import find_benchmark
 from logweave.llm.language_id import identify_languages, learn_languages
 from logweave.llm.line_quality import learn_quality, score_quality
+from logweave.llm.near_duplicates import near_duplicate_groups
 from logweave.llm.repetition import MEASURES, measure_repetition
 from logweave.llm.runtime import read_table
 from logweave.llm.token_counts import count_tokens
@@ -115,3 +117,8 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Near duplicates among all documents, by four-word shingles at 0.85."""
+    return near_duplicate_groups(read_table(spark, tables, "documents"), width=4, similarity=Fraction(85, 100))
