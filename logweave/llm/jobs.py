@@ -13,6 +13,7 @@ from logweave.llm.decontamination import find_benchmark
 from logweave.llm.language_id import identify_languages, learn_languages
 from logweave.llm.line_quality import learn_quality, score_quality
 from logweave.llm.near_duplicates import near_duplicate_groups
+from logweave.llm.repeated_passages import remove_repeated
 from logweave.llm.repetition import MEASURES, measure_repetition
 from logweave.llm.runtime import read_table
 from logweave.llm.token_counts import count_tokens
@@ -122,3 +123,15 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Near duplicates among all documents, by four-word shingles at 0.85."""
     return near_duplicate_groups(read_table(spark, tables, "documents"), width=4, similarity=Fraction(85, 100))
+
+
+def unrepeated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return remove_repeated(docs, length=100).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("bigint"), lambda sofar, span: sofar + span[1] - span[0]).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
