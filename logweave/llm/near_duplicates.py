@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from logweave.llm.graph import components, link_forest
 from logweave.llm.hashing import SubstringHashes, mixed
 from logweave.llm.runtime import filled_texts, list_column
+from logweave.session import scratch_dir
 
 BLOCK_SHINGLES = 2_000_000  # shingles of the sets that a task compares with each other
+LEAST_SIGNED = 2  # shingles below which a signature is sparse
 SPACE = 32
 
 
@@ -77,6 +79,11 @@ def signatures(values: np.ndarray, sizes: np.ndarray, similarity: Fraction) -> t
     Bands of sizes grow by the factor 1 / similarity, so sets that can be
     similar lie in the same band or in neighbouring ones.  A set signs for its
     own band, shared with the next larger one, and for the next smaller one.
+
+    A signature of hardly any shingles would join sets that have nothing in
+    common.  There are some partitions to spare, so similar sets agree in that
+    many more of them, and a set leaves its sparse signatures out as long as no
+    more than the spare number of its partitions have one.
     """
     found, owners = [], []
     filled = np.flatnonzero(sizes)
@@ -89,6 +96,8 @@ def signatures(values: np.ndarray, sizes: np.ndarray, similarity: Fraction) -> t
         # (1 - similarity) / similarity * r shingles; r stays below the band's end.
         most = np.floor(np.exp((joint + 1) * growth) * (1 + 1e-6) * float((1 - similarity) / similarity)).astype(np.int64)
         parts = most // 2 + 1
+        spare = np.where(parts >= 8, 2 + parts // 16, 0)
+        parts += spare
         first = np.cumsum(np.where(sizes > 0, parts, 0)) - np.where(sizes > 0, parts, 0)
         spread = mixed(values + np.uint64(SPACE))
         part = ((spread >> np.uint64(32)) % parts[owner].astype(np.uint64)).astype(np.int64)
@@ -96,14 +105,17 @@ def signatures(values: np.ndarray, sizes: np.ndarray, similarity: Fraction) -> t
         total = int(parts[filled].sum())
         cells = np.zeros(total * 3, np.uint64)
         np.add.at(cells, cell, mixed(values))
-        cells = cells.reshape(total, 3)
+        cells, filling = cells.reshape(total, 3), np.bincount(cell, minlength=total * 3).reshape(total, 3)
         of = np.repeat(filled, parts[filled])
         number = (np.arange(total) - first[of]).astype(np.uint64)
         place = mixed(joint[of].astype(np.uint64) << np.uint64(40) ^ number << np.uint64(2))
+        sparse = filling.sum(1, keepdims=True) - filling < LEAST_SIGNED
+        needed = (np.bincount(of, sparse.any(1), len(sizes)) > spare)[of]
         for left_out in range(3):
             a, b = (cells[:, i] for i in range(3) if i != left_out)
-            found.append(mixed(mixed(a + place) + b + np.uint64(left_out)))
-            owners.append(of)
+            signed = needed | ~sparse[:, left_out]
+            found.append(mixed(mixed(a + place) + b + np.uint64(left_out))[signed])
+            owners.append(of[signed])
     return np.concatenate(found), np.concatenate(owners)
 
 
@@ -189,14 +201,23 @@ def similar_sets(nodes: np.ndarray, values: np.ndarray, sizes: np.ndarray, simil
     return link_forest(nodes[pairs[0]], nodes[pairs[1]])
 
 
-def exact_links(docs: DataFrame, groups: DataFrame, column: str, width: int, similarity: Fraction) -> DataFrame:
+def exact_links(docs: DataFrame, groups: DataFrame, column: str, width: int, similarity: Fraction, path: str) -> DataFrame:
     """Links ``a, b`` between similar sets, of those in ``groups`` (``node,
-    component``), enough to connect all that are connected."""
+    component``), enough to connect all that are connected.  The sets in groups
+    are written to ``path``."""
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in filled_texts(batches, column):
+            values, sizes = shingle_sets(texts, width)
+            nodes = set_digests(values, sizes)
+            firsts = pa.array(np.sort(np.unique(nodes, return_index=True)[1]))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes).take(firsts), batch.column(column).take(firsts)], ["node", "text"])
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in filled_texts(batches, column):
-            nodes, values, sizes = distinct_sets(texts, width)
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), list_column(values.view(np.int64), sizes, pa.int64())], ["node", "shingles"])
+        for batch, texts in filled_texts(batches, "text"):
+            values, sizes = shingle_sets(texts, width)
+            shingles = list_column(values.view(np.int64), sizes, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("component"), shingles], ["node", "component", "shingles"])
 
     def compared(table: pa.Table) -> pa.Table:
         lists = table.column("shingles").combine_chunks()
@@ -204,8 +225,11 @@ def exact_links(docs: DataFrame, groups: DataFrame, column: str, width: int, sim
         a, b = similar_sets(table.column("node").to_numpy(), lists.flatten().to_numpy(), sizes, similarity)
         return pa.table({"a": a, "b": b})
 
-    sets = docs.select(column).mapInArrow(spelled, "node bigint, shingles array<bigint>")
-    sets = sets.join(groups.hint("shuffle_hash"), "node").dropDuplicates(["node"]).checkpoint()
+    # Texts are smaller than their sets, so these are made of texts in groups only.
+    texts = docs.select(column).mapInArrow(named, "node bigint, text string")
+    grouped = texts.join(groups.hint("shuffle_hash"), "node").dropDuplicates(["node"])
+    grouped.mapInArrow(spelled, "node bigint, component bigint, shingles array<bigint>").write.parquet(path)
+    sets = docs.sparkSession.read.parquet(path)
     # Blocks of a group follow from its shingles; small groups share a block.
     weights = sets.groupBy("component").agg(F.sum(F.size("shingles")).alias("weight"))
     total = weights.agg(F.sum("weight")).first()[0] or 0
@@ -234,8 +258,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: Fraction
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    groups = components(candidate_links(docs, column, width, similarity, buckets))
-    found = components(exact_links(docs, groups, column, width, similarity))
+    # Written tables end a step, and with it the shuffle files that it needed.
+    folder = scratch_dir(spark, "near-duplicates")
+    candidate_links(docs, column, width, similarity, buckets).write.parquet(f"{folder}/candidates")
+    groups = components(spark.read.parquet(f"{folder}/candidates"))
+    found = components(exact_links(docs, groups, column, width, similarity, f"{folder}/sets"))
     members = read_sets(docs, column, width, id_column).join(found, "node", "left")
     members = members.withColumn("component", F.coalesce("component", "node")).checkpoint()
     least = members.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("id").alias("least"), F.count("*").alias("rows"))
