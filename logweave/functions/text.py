@@ -39,6 +39,12 @@ def like_pattern_column(q: Column) -> Column:
     return F.regexp_replace(wrapped, _ESCAPE_PAIRS, "$1$2")
 
 
+def lower_case(text: Column) -> Column:
+    """Lower case character by character: a final sigma and a dotted capital I
+    map to one fixed letter each, whatever stands around them."""
+    return F.lower(F.translate(text, "\N{GREEK CAPITAL LETTER SIGMA}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "\N{GREEK SMALL LETTER SIGMA}i"))
+
+
 # A search text has a wildcard when, after ordinary characters and escape
 # pairs, an unescaped % or _ follows; or when it ends in a lone backslash,
 # which escapes the appended %.
@@ -53,10 +59,10 @@ def plain_needle(q: Column) -> Column:
     which needs no regular expression per row.
     """
     literal = F.regexp_replace(q, r"(?s)\\(.)", "$1")
-    return F.when(~q.rlike(_HAS_WILDCARD), F.lower(literal))
+    return F.when(~q.rlike(_HAS_WILDCARD), lower_case(literal))
 
 
 def message_matches(message: Column, q: str | Column) -> Column:
     """Case-insensitive ``LIKE`` of the message against search text ``q``."""
     pattern = F.lit(like_pattern(q)) if isinstance(q, str) else like_pattern_column(q)
-    return F.ilike(message, pattern)
+    return F.like(lower_case(message), lower_case(pattern))

@@ -214,8 +214,12 @@ def normalized_entries(requests: DataFrame) -> DataFrame:
 
 
 def log_id(request_seq: Column, index: Column) -> Column:
-    """``request_seq * 2**20 + index``."""
-    return F.shiftleft(request_seq.cast("long"), INDEX_BITS) + index.cast("long")
+    """``request_seq * 2**20 + index``; request numbers that this would carry
+    out of 64 bits are an error, as their ids would repeat others."""
+    request, most = request_seq.cast("long"), 1 << (63 - INDEX_BITS)
+    fits = request.between(-most, most - 1)
+    refused = F.raise_error(F.concat(F.lit("request_seq out of range for log ids: "), request.cast("string"))).cast("long")
+    return F.when(~fits, refused).otherwise(F.shiftleft(request, INDEX_BITS) + index.cast("long"))
 
 
 def accepted_logs(requests: DataFrame) -> DataFrame:

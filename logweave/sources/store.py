@@ -27,6 +27,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logweave.operators.rollup import compact_rollup
 from logweave.schema import ROLLUP_COLUMNS
@@ -186,8 +187,10 @@ class LogStore:
         batches = self.committed(spark)
         if not batches or not _has_data(spark, path):
             return None
-        df = spark.read.option("basePath", path).parquet(path)
-        return df.where(F.col(BATCH).cast("string").isin(batches))
+        # Batch ids are text; left to itself Spark reads "0001" as the number 1.
+        found = spark.read.parquet(path).schema
+        schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == BATCH else f for f in found])
+        return spark.read.schema(schema).parquet(path).where(F.col(BATCH).isin(batches))
 
     def logs(self, spark: SparkSession) -> DataFrame | None:
         return self._read_committed(spark, self.logs_path)

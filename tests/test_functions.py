@@ -13,6 +13,7 @@ from logweave.functions.render import bucket_text, id_text, timestamp_text
 from logweave.functions.attributes import attribute_text, attribute_tokens, parse_attributes
 from logweave.functions.text import like_pattern, like_pattern_column, message_matches, plain_needle
 from logweave.functions.times import bucket_start, parse_argument_time, parse_entry_timestamp, parse_time_argument
+from logweave.operators.ingest import log_id
 from logweave.plans import log_jobs
 from logweave.session import configure
 
@@ -171,3 +172,16 @@ def test_rendering(spark):
         id_text(F.col("id")).alias("i"), timestamp_text(F.col("ts")).alias("t"), bucket_text(F.col("ts")).alias("b")
     ).first()
     assert (row["i"], row["t"], row["b"]) == ("12", "2026-08-20T10:00:00.123Z", "2026-08-20 10:00:00+00")
+
+
+def test_search_ignores_case_letter_by_letter(spark):
+    rows = [("\N{GREEK CAPITAL LETTER OMICRON}\N{GREEK CAPITAL LETTER SIGMA}", "\N{GREEK SMALL LETTER OMICRON}\N{GREEK SMALL LETTER SIGMA}"), ("a\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}b", "a_b")]
+    found = spark.createDataFrame(rows, "message string, q string").where(message_matches(F.col("message"), F.col("q")))
+    assert found.count() == 2
+
+
+def test_request_numbers_out_of_range_are_refused(spark):
+    ids = lambda *numbers: [r[0] for r in spark.createDataFrame([(n,) for n in numbers], "n bigint").select(log_id(F.col("n"), F.lit(1))).collect()]
+    assert ids(0, (1 << 43) - 1) == [1, ((1 << 43) - 1 << 20) + 1]
+    with pytest.raises(Exception, match="out of range for log ids"):
+        ids(1 << 44)

@@ -115,11 +115,11 @@ def test_stream_matches_batch_and_survives_restart(spark):
     _write_files(spark, source, files)
     store = LogStore(f"{work}/store")
     checkpoint = f"{work}/checkpoint"
-    normal = store_writer(store)
+    normal = store_writer(store, checkpoint)
 
     def stop_in_second(df, epoch_id):
         if epoch_id == 1:
-            store.write_logs(epoch_batch(epoch_id), ops.accepted_logs(df))
+            store.write_logs(epoch_batch(epoch_id, checkpoint), ops.accepted_logs(df))
             raise RuntimeError("stopped between two table writes")
         normal(df, epoch_id)
 
@@ -135,3 +135,20 @@ def test_stream_matches_batch_and_survives_restart(spark):
     assert sorted(store.logs(spark).select(*cols).collect()) == sorted(batch.select(*cols).collect())
     rejects = store.rejects(spark).select("request_seq", "index", "reason").collect()
     assert [tuple(r) for r in rejects] == [(2, 1, "invalid_timestamp")]
+
+
+def test_second_stream_keeps_the_logs_of_the_first(spark):
+    """Two streams count their micro-batches from 0 each."""
+    work = scratch_dir(spark, "two-streams")
+    store = LogStore(f"{work}/store")
+    for name in ("a", "b"):
+        _write_files(spark, f"{work}/{name}", [[[entry(1), entry(2)]]])
+        start_ingest(spark, f"{work}/{name}/*", store, f"{work}/checkpoint-{name}").awaitTermination()
+    assert totals(spark, store) == (4, 4, 4)
+
+
+def test_batch_ids_are_text(spark):
+    _write_files(spark, f"{(work := scratch_dir(spark, 'zeros'))}/requests", [[[entry(1)]]])
+    store = LogStore(f"{work}/store")
+    ingest(spark.read.schema(REQUESTS_SCHEMA).parquet(f"{work}/requests/*"), store, "0001")
+    assert store.logs(spark).count() == 1
