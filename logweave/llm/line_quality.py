@@ -70,7 +70,7 @@ class LineField:
 
     weights: np.ndarray
     moves: np.ndarray
-    scale: float = 1.0
+    scale: float = 0.0
     shift: float = 0.0
 
     @classmethod
