@@ -30,7 +30,6 @@ from logweave.operators.validate import (
     is_future,
     is_object,
     judge_entry,
-    logs_array,
     parse_body,
     schema_reason,
     string_field,
@@ -55,13 +54,8 @@ def spread(requests: DataFrame) -> DataFrame:
 
 def envelopes(requests: DataFrame) -> DataFrame:
     """``request_seq, received_at, logs, error`` per request."""
-    parsed = spread(requests).select("request_seq", "received_at", parse_body(F.col("body")).alias("document"))
-    return parsed.select(
-        "request_seq",
-        "received_at",
-        logs_array(F.col("document")).alias("logs"),
-        envelope_error(F.col("document"), logs_array(F.col("document"))).alias("error"),
-    )
+    parsed = spread(requests).select("request_seq", "received_at", parse_body(F.col("body")).alias("parsed"))
+    return parsed.select("request_seq", "received_at", "parsed.logs", envelope_error(F.col("parsed")).alias("error"))
 
 
 def batch_errors(requests: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ingest validation: request envelopes and log entries.
 
-A request body should be ``{"logs": [entry, ...]}``.  Bodies are parsed to
+A request body should be ``{"logs": [entry, ...]}``.  Entries are parsed to
 ``VARIANT`` so JSON types stay visible (``"service": 5`` is a number, not the
 text ``"5"``); repeated keys keep their last value.
 
@@ -24,23 +24,34 @@ from logweave.functions.times import parse_entry_timestamp
 from logweave.schema import FUTURE_TOLERANCE_MICROS, LEVELS, MAX_ENTRIES_PER_REQUEST
 
 
-def parse_body(body: Column) -> Column:
-    """Body text to VARIANT; NULL when it is not one valid JSON value."""
-    return F.try_parse_json(body)
+# Standard JSON, with numbers, strings and nesting of any length.
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+    "maxNestingDepth": "100000",
+}
+
 
+def parse_body(body: Column) -> Column:
+    """Body text to a struct: ``valid``, whether it is JSON, and
+    ``logs``, the ``logs`` array of an object body as ``array<variant>``.
 
-def logs_array(document: Column) -> Column:
-    """The ``logs`` array of an object body as ``array<variant>``; NULL when the
-    body is not an object, has no ``logs`` key, or ``logs`` is not an array."""
-    return F.try_variant_get(document, "$.logs", "array<variant>")
+    ``logs`` is NULL when the body is not an object, has no ``logs`` key, or
+    ``logs`` is not an array.  Each entry is a VARIANT of its own, so the size
+    limit of VARIANT values holds for an entry and not for the request.
+    """
+    logs = F.from_json(body, "logs array<variant>", JSON_OPTIONS)["logs"]
+    return F.struct((logs.isNotNull() | F.try_parse_json(body).isNotNull()).alias("valid"), logs.alias("logs"))
 
 
-def envelope_error(document: Column, logs: Column) -> Column:
+def envelope_error(parsed: Column) -> Column:
     """The whole-request error code, or NULL when the entries can be judged."""
     return (
-        F.when(document.isNull(), F.lit("malformed_json"))
-        .when(logs.isNull(), F.lit("missing_logs_array"))
-        .when(F.size(logs) > F.lit(MAX_ENTRIES_PER_REQUEST), F.lit("batch_too_large"))
+        F.when(~parsed["valid"], F.lit("malformed_json"))
+        .when(parsed["logs"].isNull(), F.lit("missing_logs_array"))
+        .when(F.size(parsed["logs"]) > F.lit(MAX_ENTRIES_PER_REQUEST), F.lit("batch_too_large"))
     )
 
 

@@ -142,3 +142,28 @@ def test_arrival_delays_match_model(spark, data_root):
             )
             want[(e["service"], label)] = want.get((e["service"], label), 0) + 1
     assert got == want
+
+
+BODIES = [
+    ("{'logs': []}", "malformed_json"),
+    ('{"logs": [NaN]}', "malformed_json"),
+    ("", "malformed_json"),
+    (" ", "malformed_json"),
+    (None, "malformed_json"),
+    ("5", "missing_logs_array"),
+    ("null", "missing_logs_array"),
+    ('"text"', "missing_logs_array"),
+    ('[{"logs": [1]}]', "missing_logs_array"),
+    ('{"logs": "x"}', "missing_logs_array"),
+    ('{"logs": null}', "missing_logs_array"),
+    (' {"logs": [1]}\n', None),
+    ('{"logs": [' + "9" * 1500 + "]}", None),
+    ('{"logs": [' + "[" * 1200 + "]" * 1200 + "]}", None),
+]
+
+
+def test_request_envelopes(spark):
+    configure(spark)
+    rows = [(i, RECEIVED, body) for i, (body, _) in enumerate(BODIES)]
+    errors = ops.batch_errors(_requests(spark, rows)).orderBy("request_seq").collect()
+    assert [r["error"] for r in errors] == [error for _, error in BODIES]
