@@ -30,7 +30,6 @@ from logweave.llm.runtime import filled_texts, list_column
 from logweave.session import scratch_dir
 
 BLOCK_SHINGLES = 2_000_000  # shingles of the sets that a task compares with each other
-LEAST_SIGNED = 2  # shingles below which a signature is sparse
 SPACE = 32
 
 
@@ -80,10 +79,13 @@ def signatures(values: np.ndarray, sizes: np.ndarray, similarity: Fraction) -> t
     similar lie in the same band or in neighbouring ones.  A set signs for its
     own band, shared with the next larger one, and for the next smaller one.
 
-    A signature of hardly any shingles would join sets that have nothing in
-    common.  There are some partitions to spare, so similar sets agree in that
-    many more of them, and a set leaves its sparse signatures out as long as no
-    more than the spare number of its partitions have one.
+    A signature of few shingles joins sets that have little in common.  There are
+    some partitions to spare, so similar sets agree in that many more of them.
+    Each set therefore leaves out the signatures with fewer shingles than a limit
+    of its own, the largest that no more than the spare number of its partitions
+    fall below.  Of two similar sets, take the one with the higher limit: it keeps
+    all signatures of some partition in which they agree, and what they share
+    there has as many shingles in the other set, whose limit is lower.
     """
     found, owners = [], []
     filled = np.flatnonzero(sizes)
@@ -109,11 +111,13 @@ def signatures(values: np.ndarray, sizes: np.ndarray, similarity: Fraction) -> t
         of = np.repeat(filled, parts[filled])
         number = (np.arange(total) - first[of]).astype(np.uint64)
         place = mixed(joint[of].astype(np.uint64) << np.uint64(40) ^ number << np.uint64(2))
-        sparse = filling.sum(1, keepdims=True) - filling < LEAST_SIGNED
-        needed = (np.bincount(of, sparse.any(1), len(sizes)) > spare)[of]
+        held = filling.sum(1, keepdims=True) - filling  # shingles of the signature that leaves a cell out
+        fewest = held.min(1)
+        limit = np.zeros(len(sizes), np.int64)
+        limit[filled] = fewest[np.lexsort((fewest, of))][first[filled] + spare[filled]]
         for left_out in range(3):
             a, b = (cells[:, i] for i in range(3) if i != left_out)
-            signed = needed | ~sparse[:, left_out]
+            signed = held[:, left_out] >= limit[of]
             found.append(mixed(mixed(a + place) + b + np.uint64(left_out))[signed])
             owners.append(of[signed])
     return np.concatenate(found), np.concatenate(owners)
