@@ -4,7 +4,8 @@ Addresses of one host mostly follow a few templates, such as ``/news/*``.  Path
 segments that vary become wildcards, sibling branches whose pages are judged
 alike are merged, and a template is rejected when most of its labelled pages
 are bad.  Pages that a rule decides serve as the labels; their verdicts carry
-over to addresses of the same template that no rule covers.
+over to addresses of the same template that no rule covers.  What is known of
+other hosts doesn't count, and a template without labels is allowed.
 
 Everything is a DataFrame expression.  Counts are combined per host and
 template before any join, so one host may hold most of the pages.
@@ -22,8 +23,7 @@ ALLOW, BLOCK = "allow", "block"
 
 TEMPLATE_DEPTH = 6  # path segments that templates tell apart
 LEAST_PAGES = 20  # pages that must share a path's beginning for it to be a branch
-PRIOR_WEIGHT = 10  # labelled pages that the overall share of bad ones counts for
-SIMILAR_WITHIN = 1.96  # standard errors between the shares of bad pages of merged branches
+CHANCE = 1.96  # standard errors that a difference between shares may have by chance
 
 
 @dataclass(frozen=True)
@@ -60,8 +60,8 @@ def path_shape(path: Column) -> Column:
 
 
 def judge_templates(shapes: DataFrame) -> DataFrame:
-    """``host, shape, template, bad_share`` for rows of ``host, shape, pages,
-    labelled, bad``, each pair of host and shape occurring once."""
+    """``host, shape, template, bad_share, rejected`` for rows of ``host, shape,
+    pages, labelled, bad``, each pair of host and shape occurring once."""
     levels = shapes.select("host", "shape", "pages", F.explode(F.sequence(F.lit(1), F.greatest(F.size("shape"), F.lit(1)))).alias("depth"))
     levels = levels.withColumn("beginning", F.slice("shape", 1, F.col("depth")))
     branches = levels.groupBy("host", "beginning").agg(F.sum("pages").alias("sharing")).where(F.col("sharing") >= LEAST_PAGES)
@@ -81,24 +81,28 @@ def judge_templates(shapes: DataFrame) -> DataFrame:
     share = F.try_divide("all_bad", "all_labelled")
     distance = F.abs(F.try_divide(F.col("bad"), own) - F.try_divide(F.col("all_bad") - F.col("bad"), others))
     error = F.sqrt(share * (1 - share) * (F.try_divide(F.lit(1), own) + F.try_divide(F.lit(1), others)))
-    similar = distance <= SIMILAR_WITHIN * error
-    merged = leaves.join(parents, ["host", "parent"]).withColumn("merged", F.when(F.coalesce(similar, F.lit(False)), F.col("parent")).otherwise(F.col("template")))
-    purity = merged.groupBy("host", "merged").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
-
-    total = shapes.agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled")).first()
-    prior = (total.bad or 0) / (total.labelled or 1)
-    bad_share = (F.col("bad") + PRIOR_WEIGHT * prior) / (F.col("labelled") + PRIOR_WEIGHT)
-    judged = merged.select("host", "template", "merged").join(purity.select("host", "merged", bad_share.alias("bad_share")), ["host", "merged"])
-    return tree.select("host", "shape", "template").join(judged, ["host", "template"]).select("host", "shape", F.col("merged").alias("template"), "bad_share")
+    similar = distance <= CHANCE * error
+    merged = leaves.join(parents, ["host", "parent"]).withColumn("merged", F.when(F.coalesce(similar, F.lit(False)), F.col("parent")).otherwise(F.col("template"))).drop("all_labelled", "all_bad")
+    purity = merged.groupBy("host", "merged").agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
+
+    # Merged branches add to the evidence against a template whose own labels
+    # are mostly bad; they never outvote its own.
+    beyond_chance = 2 * F.col("all_bad") - F.col("all_labelled") > CHANCE * F.sqrt("all_labelled")
+    judged = merged.join(purity, ["host", "merged"]).select(
+        "host", "template", "merged", F.try_divide("all_bad", "all_labelled").alias("bad_share"),
+        ((2 * F.col("bad") > F.col("labelled")) & beyond_chance).alias("rejected"),
+    )
+    return tree.select("host", "shape", "template").join(judged, ["host", "template"]).select("host", "shape", F.col("merged").alias("template"), "bad_share", "rejected")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], id_column: str = "page_id", url: str = "url") -> DataFrame:
     """One row per page: its id, ``host``, ``path``, the longest ``rule`` that
-    fits it or null, ``verdict``, ``template`` and the template's ``bad_share``.
+    fits it or null, ``verdict``, ``template`` and the template's ``bad_share``,
+    which is null without labelled pages.
 
     ``rules`` is a short list kept by hand.  A page without a rule is blocked
-    when more than half of its template's labelled pages are, smoothed with the
-    share over all labelled pages.  Null and malformed urls have an empty host
+    when more than half of its template's labelled pages are, by more than
+    chance explains: four pages suffice if all are bad.  Null and malformed urls have an empty host
     and path; they form a template of their own, without labels.  Repeated rows
     are judged each; other columns are ignored.
     """
@@ -111,7 +115,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_column: str = "page_id",
     shapes = located.groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == BLOCK).alias("bad")
     )
-    learned = F.when(F.col("bad_share") > 0.5, BLOCK).otherwise(ALLOW)
+    learned = F.when(F.col("rejected"), BLOCK).otherwise(ALLOW)
     return located.join(judge_templates(shapes), ["host", "shape"], "left").select(
         id_column, "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"), F.array_join("template", "/").alias("template"), "bad_share"
     )

@@ -41,3 +41,10 @@ def test_blocked_templates_reach_addresses_without_a_rule(spark):
     found = verdicts(spark, urls, rules)
     assert {found[i][3] for i in range(90)} == {BLOCK}
     assert {found[i][3] for i in range(90, len(urls))} == {ALLOW}
+
+
+def test_bad_pages_elsewhere_block_no_template(spark):
+    rules = [Rule(BLOCK, "bad.net"), Rule(ALLOW, "shop.org", "/news/1")]
+    urls = ["http://shop.org/news/1", "http://shop.org/news/2", "http://other.org/en/1", "http://other.org/", None]
+    found = verdicts(spark, urls + [f"http://bad.net/en/{i}" for i in range(100)], rules)
+    assert {found[i][3] for i in range(len(urls))} == {ALLOW}
