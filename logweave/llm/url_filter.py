@@ -1,7 +1,7 @@
 """URL filtering by rules and by a tree of path templates.
 
 Addresses of one host mostly follow a few templates, such as ``/news/*``.  Path
-segments that vary become wildcards, sibling branches whose pages are judged
+segments that vary from page to page become wildcards, sibling branches whose pages are judged
 alike are merged, and a template is rejected when most of its labelled pages
 are bad.  Pages that a rule decides serve as the labels; their verdicts carry
 over to addresses of the same template that no rule covers.  What is known of
@@ -22,7 +22,6 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ALLOW, BLOCK = "allow", "block"
 
 TEMPLATE_DEPTH = 6  # path segments that templates tell apart
-LEAST_PAGES = 20  # pages that must share a path's beginning for it to be a branch
 CHANCE = 1.96  # standard errors that a difference between shares may have by chance
 
 
@@ -53,22 +52,37 @@ def url_path(url: Column) -> Column:
 
 
 def path_shape(path: Column) -> Column:
-    """A path's first segments, those with a digit as ``*``, the rest as ``**``."""
+    """A path's first segments, the rest as ``**``, a page name with a digit as ``*``.
+    The page of a named folder itself, as in ``/news/``, has an empty name."""
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
-    first = F.transform(F.slice(segments, 1, TEMPLATE_DEPTH), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
-    return F.when(F.size(segments) > TEMPLATE_DEPTH, F.concat(first, F.array(F.lit("**")))).otherwise(first)
+    name = F.get(segments, F.size(segments) - 1)
+    folder = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
+    shape = (
+        F.when(name.rlike("[0-9]"), F.concat(folder, F.array(F.lit("*"))))
+        .when(path.endswith("/") & name.isNotNull(), F.concat(segments, F.array(F.lit(""))))
+        .otherwise(segments)
+    )
+    return F.when(F.size(shape) > TEMPLATE_DEPTH, F.concat(F.slice(shape, 1, TEMPLATE_DEPTH), F.array(F.lit("**")))).otherwise(shape)
 
 
 def judge_templates(shapes: DataFrame) -> DataFrame:
     """``host, shape, template, bad_share, rejected`` for rows of ``host, shape,
     pages, labelled, bad``, each pair of host and shape occurring once."""
-    levels = shapes.select("host", "shape", "pages", F.explode(F.sequence(F.lit(1), F.greatest(F.size("shape"), F.lit(1)))).alias("depth"))
-    levels = levels.withColumn("beginning", F.slice("shape", 1, F.col("depth")))
-    branches = levels.groupBy("host", "beginning").agg(F.sum("pages").alias("sharing")).where(F.col("sharing") >= LEAST_PAGES)
-    depths = levels.join(branches, ["host", "beginning"]).groupBy("host", "shape").agg(F.max("depth").alias("depth"))
-    # Behind its last branch a path varies from page to page.
-    template = F.transform("shape", lambda segment, i: F.when(i < F.coalesce("depth", F.lit(0)), segment).otherwise("*"))
-    tree = shapes.join(depths, ["host", "shape"], "left").withColumn("template", template)
+    # Segments vary where most pages have one of their own.  Only numbered folders
+    # can vary: a rule on a named one tells nothing of its neighbours.
+    last_at = F.size("shape") - 1
+    placed = shapes.withColumn("name", F.get("shape", last_at)).withColumn("folder", F.slice("shape", 1, F.greatest(last_at, F.lit(0))))
+    general = F.transform("folder", lambda segment: F.when(segment.rlike("[0-9]"), "*").otherwise(segment))
+    folders = placed.groupBy("host", "folder").agg(F.sum("pages").alias("pages")).withColumn("general", general)
+    numbered = folders.groupBy("host", "general").agg((2 * F.count("*") > F.sum("pages")).alias("varied"))
+    places = folders.join(numbered, ["host", "general"]).select("host", "folder", F.when(F.col("varied"), F.col("general")).otherwise(F.col("folder")).alias("place"))
+    placed = placed.join(places, ["host", "folder"])
+
+    names = placed.where(F.col("name").isNotNull()).groupBy("host", "place", "name").agg(F.sum("pages").alias("pages"))
+    own_names = F.sum(F.when(F.col("name").startswith("*"), F.col("pages")).otherwise(1))
+    varied = names.groupBy("host", "place").agg((2 * own_names > F.sum("pages")).alias("varied"))
+    name = F.when(F.col("name").isNull(), F.array().cast("array<string>")).otherwise(F.array(F.when(F.col("varied"), "*").otherwise(F.col("name"))))
+    tree = placed.join(varied, ["host", "place"], "left").select("host", "shape", "labelled", "bad", F.concat("place", name).alias("template"))
 
     # A branch is compared with its siblings: the templates that differ from it
     # in the last segment that is no wildcard.
@@ -81,14 +95,16 @@ def judge_templates(shapes: DataFrame) -> DataFrame:
     share = F.try_divide("all_bad", "all_labelled")
     distance = F.abs(F.try_divide(F.col("bad"), own) - F.try_divide(F.col("all_bad") - F.col("bad"), others))
     error = F.sqrt(share * (1 - share) * (F.try_divide(F.lit(1), own) + F.try_divide(F.lit(1), others)))
-    similar = distance <= CHANCE * error
-    merged = leaves.join(parents, ["host", "parent"]).withColumn("merged", F.when(F.coalesce(similar, F.lit(False)), F.col("parent")).otherwise(F.col("template"))).drop("all_labelled", "all_bad")
-    purity = merged.groupBy("host", "merged").agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
+    similar = F.coalesce(distance <= CHANCE * error, F.lit(False))
+    merged = leaves.join(parents, ["host", "parent"]).withColumn("similar", similar).drop("all_labelled", "all_bad")
+    merged = merged.withColumn("merged", F.when(F.col("similar"), F.col("parent")).otherwise(F.col("template")))
+    # A template that is named like a merged one but isn't part of it stays apart.
+    purity = merged.groupBy("host", "merged", "similar").agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
 
     # Merged branches add to the evidence against a template whose own labels
     # are mostly bad; they never outvote its own.
     beyond_chance = 2 * F.col("all_bad") - F.col("all_labelled") > CHANCE * F.sqrt("all_labelled")
-    judged = merged.join(purity, ["host", "merged"]).select(
+    judged = merged.join(purity, ["host", "merged", "similar"]).select(
         "host", "template", "merged", F.try_divide("all_bad", "all_labelled").alias("bad_share"),
         ((2 * F.col("bad") > F.col("labelled")) & beyond_chance).alias("rejected"),
     )
@@ -102,9 +118,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_column: str = "page_id",
 
     ``rules`` is a short list kept by hand.  A page without a rule is blocked
     when more than half of its template's labelled pages are, by more than
-    chance explains: four pages suffice if all are bad.  Null and malformed urls have an empty host
-    and path; they form a template of their own, without labels.  Repeated rows
-    are judged each; other columns are ignored.
+    chance explains: four pages suffice if all are bad.  Null and malformed urls
+    have an empty host and path; they form a template of their own, without
+    labels.  Repeated rows are judged each; other columns are ignored.
     """
     located = pages.select(F.col(id_column), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     longest_first = sorted(rules, key=lambda rule: (-len(str(rule)), str(rule)))

@@ -48,3 +48,24 @@ def test_bad_pages_elsewhere_block_no_template(spark):
     urls = ["http://shop.org/news/1", "http://shop.org/news/2", "http://other.org/en/1", "http://other.org/", None]
     found = verdicts(spark, urls + [f"http://bad.net/en/{i}" for i in range(100)], rules)
     assert {found[i][3] for i in range(len(urls))} == {ALLOW}
+
+
+def test_folders_of_any_size_stay_apart(spark):
+    urls = [f"http://small.net/{folder}/{page}" for folder in ("en", "de") for page in ("1", "2", "a", "")] + ["http://small.net/v2/5"]
+    blocked = [f"http://small.net/{folder}/{i}" for folder in ("es", "fr", "v1") for i in range(9)]
+    found = verdicts(spark, urls + blocked, [Rule(BLOCK, "net", f"/{folder}/") for folder in ("es", "fr", "v1")])
+    assert {found[i][3] for i in range(len(urls))} == {ALLOW}
+
+
+def test_numbered_folders_that_vary_share_a_verdict(spark):
+    found = verdicts(spark, [f"http://shop.org/item/{i}/view" for i in range(100, 300)], [Rule(BLOCK, "shop.org", "/item/1")])
+    assert {row[3] for row in found.values()} == {BLOCK}
+
+
+def test_page_names_that_vary_share_a_verdict(spark):
+    words = ["hat", "shoe", "coat", "belt", "sock", "ring"]
+    urls = [f"http://shop.org/ads/new-{word}" for word in words] + [f"http://shop.org/ads/old-{word}" for word in words]
+    # Few names that many pages share are scripts, which are judged each.
+    urls += ["http://shop.org/forum/read?id=1"] * 9 + ["http://shop.org/forum/leave?to=1"] * 9
+    found = verdicts(spark, urls, [Rule(BLOCK, "shop.org", "/ads/old"), Rule(BLOCK, "shop.org", "/forum/leave")])
+    assert [found[i][3] for i in range(len(urls))] == [BLOCK] * 12 + [ALLOW] * 9 + [BLOCK] * 9
