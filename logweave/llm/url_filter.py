@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ALLOW, BLOCK = "allow", "block"
 
-TEMPLATE_DEPTH = 6  # path segments that templates tell apart
 CHANCE = 1.96  # standard errors that a difference between shares may have by chance
 
 
@@ -52,17 +51,16 @@ def url_path(url: Column) -> Column:
 
 
 def path_shape(path: Column) -> Column:
-    """A path's first segments, the rest as ``**``, a page name with a digit as ``*``.
-    The page of a named folder itself, as in ``/news/``, has an empty name."""
+    """A path's segments, a page name with a digit as ``*``.  The page of a named
+    folder itself, as in ``/news/``, has an empty name."""
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
     name = F.get(segments, F.size(segments) - 1)
     folder = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
-    shape = (
+    return (
         F.when(name.rlike("[0-9]"), F.concat(folder, F.array(F.lit("*"))))
         .when(path.endswith("/") & name.isNotNull(), F.concat(segments, F.array(F.lit(""))))
         .otherwise(segments)
     )
-    return F.when(F.size(shape) > TEMPLATE_DEPTH, F.concat(F.slice(shape, 1, TEMPLATE_DEPTH), F.array(F.lit("**")))).otherwise(shape)
 
 
 def judge_templates(shapes: DataFrame) -> DataFrame:

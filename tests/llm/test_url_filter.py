@@ -69,3 +69,9 @@ def test_page_names_that_vary_share_a_verdict(spark):
     urls += ["http://shop.org/forum/read?id=1"] * 9 + ["http://shop.org/forum/leave?to=1"] * 9
     found = verdicts(spark, urls, [Rule(BLOCK, "shop.org", "/ads/old"), Rule(BLOCK, "shop.org", "/forum/leave")])
     assert [found[i][3] for i in range(len(urls))] == [BLOCK] * 12 + [ALLOW] * 9 + [BLOCK] * 9
+
+
+def test_deep_folders_stay_apart(spark):
+    deep = "http://a.org/b/c/d/e/f/g/h"
+    found = verdicts(spark, [f"{deep}/good/1"] + [f"{deep}/bad/{i}" for i in range(9)], [Rule(BLOCK, "a.org", "/b/c/d/e/f/g/h/bad/")])
+    assert [found[i][3] for i in range(10)] == [ALLOW] + [BLOCK] * 9
