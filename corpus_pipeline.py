@@ -44,8 +44,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without any ten-word passage of the benchmark."""
-    found = find_benchmark(docs, read_table(spark, tables, "benchmark"), scratch_dir(spark, "word-index"))
+    """Documents without any ten-word passage of the benchmark.  Shorter items
+    don't count, as a few words may stand in any text."""
+    found = find_benchmark(docs, read_table(spark, tables, "benchmark"), scratch_dir(spark, "word-index"), short_items=False)
     return docs.join(found.where(F.col("n_hit") > 0).select("doc_id"), "doc_id", "left_anti").select(COLUMNS)
 
 

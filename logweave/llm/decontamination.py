@@ -159,13 +159,13 @@ def covered_words(spans: Column) -> Column:
     return F.aggregate(spans, start, add, lambda sofar: sofar["words"])
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, index_path: str, window: int = 10, slack: int = 0, id_column: str = "doc_id", item_column: str = "item_id") -> DataFrame:
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, index_path: str, window: int = 10, slack: int = 0, id_column: str = "doc_id", item_column: str = "item_id", short_items: bool = True) -> DataFrame:
     """One row per document: its id, ``n_words``, ``n_hit`` (words inside
     matches), ``items`` (ids of the items found, as sorted texts) and ``spans``.
 
     An item is looked for by each run of ``window`` of its words, or whole when
-    it is shorter; ``slack`` above 0 also finds near matches.  Items without
-    words match nothing.  The benchmark is sent to the tasks in parts of a
+    it is shorter, unless ``short_items`` is off; ``slack`` above 0 also finds
+    near matches.  Items without words match nothing.  The benchmark is sent to the tasks in parts of a
     bounded size; with several parts a document's matches are put together.
     """
     spark = docs.sparkSession
@@ -176,7 +176,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, index_path: str, windo
     found = None
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
-        matches = search_index(spark, index_path, [tuple(row) for row in own.collect()], window, slack)
+        sought = [tuple(row) for row in own.collect() if short_items or len(words(row.text)) >= window]
+        matches = search_index(spark, index_path, sought, window, slack)
         found = matches if found is None else found.unionAll(matches)
     if parts > 1:
         found = found.groupBy("segment", "place").agg(

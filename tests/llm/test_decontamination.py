@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import drop_benchmark_leaks
 from logweave.llm import decontamination
 from logweave.llm.decontamination import find_benchmark
 from logweave.llm.runtime import prepare
@@ -52,3 +53,12 @@ def test_near_matches(spark, tmp_path):
     benchmark = spark.createDataFrame([(1, "one two three four")], "item_id bigint, text string")
     found = lambda slack: {r.doc_id for r in find_benchmark(docs, benchmark, str(tmp_path / f"{slack}"), slack=slack).where("n_hit > 0").collect()}
     assert found(0) == set() and found(1) == {1}
+
+
+def test_only_ten_word_passages_drop_a_document(spark, tmp_path):
+    prepare(spark)
+    passage = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, "water"), (2, passage)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, "Water is wet.", "en", "web", 13), (2, f"So: {passage}!", "en", "web", 53)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    assert [r.doc_id for r in drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()] == [1]
