@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from logweave.llm.bpe import decode_ids, encode_texts
 from logweave.llm.decontamination import find_benchmark
+from logweave.llm.exact_copies import mark_copies
+from logweave.llm.filter_audit import audit_filters
 from logweave.llm.language_id import identify_languages, learn_languages
 from logweave.llm.line_quality import learn_quality, score_quality
 from logweave.llm.near_duplicates import near_duplicate_groups
@@ -135,3 +137,65 @@ def unrepeated_documents(spark: SparkSession, tables: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the one that stays of all with the same text."""
+    return mark_copies(read_table(spark, tables, "documents"))
+
+
+EXACT_COPIES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents
+)
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = min(doc_id) OVER same AS kept, sha256(content) AS text_sha256
+FROM texts WINDOW same AS (PARTITION BY content)
+"""
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five quality filters remove in every order, per language."""
+    docs, labels = (read_table(spark, tables, name) for name in ("documents", "labels"))
+    return audit_filters(docs, labels, scratch_dir(spark, "repeated-texts"))
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS filter),
+orders AS (
+    SELECT [a.filter, b.filter, c.filter, d.filter, e.filter] AS filters
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.filter, b.filter, c.filter, d.filter, e.filter])) = 5
+),
+texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS text,
+           list_filter(regexp_split_to_array(coalesce(text, ''), '[\x20\x09-\x0D]+'), lambda word: word <> '') AS words
+    FROM documents
+),
+failures AS (
+    SELECT part, coalesce(quality = 1, false) AS good, coalesce(toxic = 1, false) AS toxic, list_filter([
+        CASE WHEN len(words) < 200 THEN 'A' END,
+        CASE WHEN 100 * len(list_distinct(words)) < 50 * len(words) THEN 'B' END,
+        CASE WHEN 100 * length(regexp_replace(text, '[^A-Z]', '', 'g')) > 3 * length(text) THEN 'C' END,
+        CASE WHEN regexp_matches(text, '[#$%&*|]') THEN 'D' END,
+        CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY text) THEN 'E' END
+    ], lambda one: one IS NOT NULL) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+),
+removals AS (
+    SELECT *, coalesce(list_min(list_transform(failed, lambda one: list_position(filters, one))), 6) AS removed_in
+    FROM failures, orders
+),
+steps AS (
+    SELECT part, array_to_string(filters, '') AS filter_order, step::INT AS step, filters[step] AS filter,
+           count(*) FILTER (removed_in > step) AS kept,
+           count(*) FILTER (removed_in = step) AS removed,
+           count(*) FILTER (removed_in < step AND list_contains(failed, filters[step])) AS redundant,
+           count(*) FILTER (failed = [filters[step]]) AS unique_fails,
+           count(*) FILTER (removed_in = step AND good) AS good_lost,
+           count(*) FILTER (removed_in = step AND toxic) AS toxic_lost
+    FROM removals, range(1, 6) AS steps(step)
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (filter), sum(removed) OVER (PARTITION BY part, filter)::BIGINT AS shapley FROM steps
+"""
