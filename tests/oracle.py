@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 JSON_COLUMNS = {"attributes", "attributes_json", "entry"}
-TABLES = ("stored_logs", "minute_counts", "log_requests", "search_args", "histogram_args", "events")
+TABLES = ("stored_logs", "minute_counts", "log_requests", "search_args", "histogram_args", "events", "documents", "labels")
 
 
 def data_dir(name: str) -> str:
