@@ -216,6 +216,12 @@ def log_id(request_seq: Column, index: Column) -> Column:
     return F.when(~fits, refused).otherwise(F.shiftleft(request, INDEX_BITS) + index.cast("long"))
 
 
+def id_above(log_id: Column, taken: int) -> Column:
+    """Ids moved above ``taken``, the largest id of logs that were there before."""
+    below = F.raise_error(F.concat(F.lit("log id below those taken: "), log_id.cast("string"))).cast("long")
+    return F.when(log_id < 0, below).otherwise(log_id + F.lit(taken + 1))
+
+
 def accepted_logs(requests: DataFrame) -> DataFrame:
     """Accepted entries as log rows: ``request_seq, index, id, timestamp,
     level, service, message, attributes`` (JSON text), ``attr_text`` (key to

@@ -2,8 +2,7 @@
 
 The batch ingest (:func:`ingest`) judges every request once, keeps the
 judged rows in their stored form (plain columns) in memory for the four
-outputs, writes them into the batch's own
-partitions and commits last.  Jobs that write return the written table read
+outputs, and shows all four with one commit at the end.  Jobs that write return the written table read
 back, from a fresh folder under the session's checkpoint root.
 """
 
@@ -32,18 +31,20 @@ def ingest(requests: DataFrame, store: LogStore, batch: str) -> None:
     """Validate ``requests`` and store batch ``batch``: accepted logs by date,
     their minute counts, rejects and one report row per request.
 
-    Running it again with the same batch id rewrites the same partitions, so
-    a rerun or a retry after a failure changes nothing.
+    Running it again with the same batch id replaces the batch as a whole, so a
+    rerun or a retry after a failure changes nothing.  Ids start above those of an
+    imported history.
     """
     spark = requests.sparkSession
+    taken = store.snapshot(spark).last_id
     rows = ops.ingest_rows(ops.judged_requests(requests)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         logs = ops.logs_of(rows)
-        store.write_logs(batch, logs)
-        store.write_rollup(batch, rollup_minutes(logs))
-        store.write_rejects(batch, ops.rejects_of(rows))
-        store.write_reports(batch, ops.report_of(rows))
-        store.commit(spark, batch)
+        if taken is not None:
+            logs = logs.withColumn("id", ops.id_above(F.col("id"), taken))
+        store.append(
+            batch, logs=logs, rollup=rollup_minutes(logs), rejects=ops.rejects_of(rows), reports=ops.report_of(rows)
+        )
     finally:
         rows.unpersist()
 
@@ -123,12 +124,13 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def appended_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Append accepted entries to a date-partitioned log table and read it back."""
+    """Append accepted entries to a date-partitioned log table, in two batches of
+    which the second goes onto the rows of the first, and read it back."""
     requests = requests_table(spark, root)
     store = LogStore(scratch_dir(spark, "logs"))
-    logs = ops.accepted_logs(requests)
-    store.write_logs("b000001", logs)
-    store.commit(spark, "b000001")
+    logs, halves = ops.accepted_logs(requests), F.pmod("request_seq", F.lit(2))
+    store.append("b000001", logs=logs.where(halves == 0))
+    store.append("b000002", logs=logs.where(halves == 1))
     return store.logs(spark).select("id", "timestamp", "level", "service", "message", "attributes", "log_date")
 
 
@@ -137,7 +139,7 @@ def ingested_logs(spark: SparkSession, root: str) -> DataFrame:
     existing minute counts; returns the log table it wrote."""
     requests = requests_table(spark, root)
     store = LogStore(scratch_dir(spark, "store"))
-    store.rollup_base.publish(read_minute_counts(spark, table_path(root, "minute_counts")))
+    store.append("b000000", rollup=read_minute_counts(spark, table_path(root, "minute_counts")))
     ingest(requests, store, "b000001")
     return store.logs(spark).select(*LOG_TABLE_COLUMNS)
 

@@ -68,3 +68,34 @@ REJECTED_TYPE = T.ArrayType(
         ]
     )
 )
+
+_STRING, _LONG, _DATE, _TIMESTAMP = T.StringType(), T.LongType(), T.DateType(), T.TimestampType()
+
+# Tables of a log store.  Logs that did not come with a request have no
+# request_seq and index.
+STORE_SCHEMAS = {
+    "logs": T.StructType()
+    .add("request_seq", _LONG)
+    .add("index", T.IntegerType())
+    .add("id", _LONG)
+    .add("timestamp", _TIMESTAMP)
+    .add("level", _STRING)
+    .add("service", _STRING)
+    .add("message", _STRING)
+    .add("attributes", _STRING)
+    .add("attr_text", T.MapType(_STRING, _STRING))
+    .add("log_date", _DATE),
+    "rollup": T.StructType()
+    .add("bucket_start", _TIMESTAMP)
+    .add("service", _STRING)
+    .add("level", _STRING)
+    .add("count", _LONG)
+    .add("log_date", _DATE),
+    "rejects": T.StructType().add("request_seq", _LONG).add("index", T.IntegerType()).add("reason", _STRING),
+    "reports": T.StructType()
+    .add("request_seq", _LONG)
+    .add("ok", T.BooleanType())
+    .add("error", _STRING)
+    .add("accepted", _LONG)
+    .add("rejected", REJECTED_TYPE),
+}

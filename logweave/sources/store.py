@@ -1,41 +1,44 @@
-"""Parquet tables of the log store and their commit protocol.
-
-Parquet folders have no multi-table transactions, so visibility is decided by
-an append-only commit table:
-
-* Every ingest batch writes its rows into its own ``ingest_batch=<id>``
-  partition of each table (logs, minute-count deltas, rejects, reports) with
-  dynamic partition overwrite.  Writing the same batch again replaces exactly
-  those partitions, so a replayed or retried batch changes nothing.
-* Only after all of a batch's tables are written is one row appended to the
-  commit table.  Readers keep the partitions of committed batches only, so a
-  batch that failed between two writes stays invisible until it is retried.
-
-Minute counts are stored as deltas and summed when read.  Compaction
-rewrites the visible batches into one batch (large time-sorted log files,
-one count row per key) and publishes it with a commit row that names the
-batches it replaces; readers skip replaced batches.
-
-The protocol assumes one writer per store.  Partition filters use literal
-batch ids, so Spark prunes uncommitted partitions before listing their files.
+"""Log table, minute counts, rejects and reports that change together.
+
+Parquet folders have no transactions over several tables, so a table of commits
+decides what readers see:
+
+* Every write goes to a new folder of its own and is invisible at first.  One row
+  appended to the commits then shows all its tables at once.  A write that stops
+  half-way never shows; its files stay behind, unread.
+* A commit carries the batch it holds.  Committing a batch again replaces what the
+  batch held before, so a retry or a replayed micro-batch changes nothing, and a
+  corrected batch leaves no old rows.
+* A :class:`Snapshot` reads the commits once and answers for all tables, so logs and
+  counts always fit each other, whatever is committed meanwhile.
+
+Minute counts are stored as deltas and summed when read.  Compaction writes the
+visible rows of tables anew and names the batches that it replaces in them.  Expiry
+hides whole dates and writes only the date of the cutoff anew.
+
+One writer at a time is assumed.  Readers list only the folders they read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from logweave.operators.rollup import compact_rollup
-from logweave.schema import ROLLUP_COLUMNS
-
-BATCH = "ingest_batch"
-COMMIT_SCHEMA = f"{BATCH} string, replaces array<string>"
 
+from logweave.functions.times import truncate_minute, utc_literal
+from logweave.operators.rollup import compact_rollup, rollup_minutes
+from logweave.schema import ROLLUP_COLUMNS, STORE_SCHEMAS
 
+WRITE = "write"
+COMMIT_SCHEMA = (
+    "version bigint, batch string, folder string, tables array<string>, replaces array<string>, "
+    "expired_through date, last_id bigint"
+)
 _MISSING_TABLE = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
 
@@ -76,10 +79,9 @@ class VersionedTable:
             latest = spark.read.parquet(self.pointers).agg(F.max("version")).first()[0]
         version = (latest or 0) + 1
         location = f"{self.path}/v{version:09d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(location)
+            df = clustered(df, *partition_by)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
         spark.createDataFrame([(version, location)], "version long, location string").write.mode(
             "append"
         ).parquet(self.pointers)
@@ -90,140 +92,184 @@ class VersionedTable:
         return None if location is None else spark.read.parquet(location)
 
 
+def clustered(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows of a date brought together, so that a date gets few files.  Spark joins
+    small dates and splits large ones by their measured size."""
+    return df.hint("rebalance", *columns)
+
+
+@dataclass
+class Batch:
+    """What the commits say about one batch."""
+
+    folder: str = ""
+    tables: set[str] = field(default_factory=set)
+    expired_through: dt.date | None = None
+
+
+class Snapshot:
+    """All tables of a store as of one moment."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.version, self.last_id, self.batches = 0, None, {}
+        commits = f"{path}/commits"
+        rows = spark.read.schema(COMMIT_SCHEMA).parquet(commits).collect() if _has_data(spark, commits) else []
+        replaced: dict[str, set[str]] = {name: set() for name in STORE_SCHEMAS}
+        for row in sorted(rows, key=lambda row: row["version"]):
+            self.version = row["version"]
+            if row["expired_through"]:
+                self.batches.pop(row["batch"], None)
+                for batch in self.batches.values():
+                    batch.expired_through = max(row["expired_through"], batch.expired_through or row["expired_through"])
+            # A batch committed again keeps its place, so what expired or was compacted stays away.
+            batch = self.batches.setdefault(row["batch"], Batch())
+            batch.folder, batch.tables = row["folder"], set(row["tables"])
+            for name in row["tables"]:
+                replaced[name].update(row["replaces"])
+            if row["last_id"] is not None:
+                self.last_id = max(row["last_id"], self.last_id or row["last_id"])
+        for name, hidden in replaced.items():
+            for batch in hidden & self.batches.keys():
+                self.batches[batch].tables.discard(name)
+
+    def batches_of(self, table: str) -> list[str]:
+        """Batches whose rows are visible in a table, in order of their first commit."""
+        return [name for name, batch in self.batches.items() if table in batch.tables]
+
+    def read(self, table: str) -> DataFrame:
+        """A table's visible rows; a table never written has no rows."""
+        schema, folder = STORE_SCHEMAS[table], f"{self.path}/{table}"
+        dated = "log_date" in schema.fieldNames()
+        groups: dict[dt.date | None, list[str]] = {}
+        for name in self.batches_of(table):
+            batch = self.batches[name]
+            groups.setdefault(batch.expired_through if dated else None, []).append(f"{folder}/{WRITE}={batch.folder}")
+        parts = []
+        for expired_through, paths in groups.items():
+            rows = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.fieldNames())
+            parts.append(rows if expired_through is None else rows.where(F.col("log_date") > F.lit(expired_through)))
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
+
+    def logs(self) -> DataFrame:
+        return self.read("logs")
+
+    def rollup(self) -> DataFrame:
+        """Minute counts, one row per key.
+
+        ``log_date`` (the date of ``bucket_start``) stays a grouping column, so a
+        filter on it passes through the aggregate and prunes date partitions.
+        """
+        return self.read("rollup").groupBy("bucket_start", "service", "level", "log_date").agg(
+            F.sum("count").cast("bigint").alias("count")
+        )
+
+
 class LogStore:
     """Log table, minute counts, rejects and reports under one folder."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self.logs_path = f"{self.path}/logs"
-        self.rollup_path = f"{self.path}/rollup"
-        self.rejects_path = f"{self.path}/rejects"
-        self.reports_path = f"{self.path}/reports"
-        self.commits_path = f"{self.path}/commits"
-        self.rollup_base = VersionedTable(f"{self.path}/rollup_base")
 
     # -- writing ---------------------------------------------------------------
 
-    @staticmethod
-    def _overwrite_batch(df: DataFrame, path: str, batch: str, partition_by: tuple[str, ...]) -> None:
-        (
-            df.withColumn(BATCH, F.lit(batch))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH, *partition_by)
-            .parquet(path)
-        )
+    def write(self, **tables: DataFrame) -> str:
+        """Write rows of ``logs``, ``rollup``, ``rejects`` and ``reports`` to a new
+        folder, which a commit makes visible.  Dated tables are partitioned by UTC
+        date; logs are sorted by time inside files, so that row-group statistics
+        prune time ranges."""
+        folder = f"w{uuid.uuid4().hex}"
+        for name, rows in tables.items():
+            columns = STORE_SCHEMAS[name].fieldNames()
+            if name == "rollup":
+                rows = rows.withColumn("log_date", F.to_date("bucket_start"))
+            rows, dated = rows.select(*columns), "log_date" in columns
+            if dated:
+                rows = clustered(rows, "log_date")
+            if name == "logs":
+                rows = rows.sortWithinPartitions("log_date", "timestamp")
+            rows.write.partitionBy(*(["log_date"] if dated else [])).parquet(f"{self.path}/{name}/{WRITE}={folder}")
+        return folder
+
+    def commit(
+        self,
+        spark: SparkSession,
+        batch: str,
+        folder: str,
+        tables: tuple[str, ...] = tuple(STORE_SCHEMAS),
+        replaces: list[str] | tuple[str, ...] = (),
+        expired_through: dt.date | None = None,
+        last_id: int | None = None,
+    ) -> None:
+        """Show ``tables`` of a written folder as batch ``batch``, all at once.
+
+        In these tables, the batches named by ``replaces`` go.  Dates up to
+        ``expired_through`` go from all earlier batches.  ``last_id`` is an id that
+        all later ones must exceed.
+        """
+        row = (self.snapshot(spark).version + 1, batch, folder, list(tables), list(replaces), expired_through, last_id)
+        spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+
+    def append(self, batch: str, last_id: int | None = None, **tables: DataFrame) -> None:
+        """Write and commit a batch."""
+        spark = next(iter(tables.values())).sparkSession
+        self.commit(spark, batch, self.write(**tables), tuple(tables), last_id=last_id)
+
+    def compact(self, spark: SparkSession, batch: str, tables: tuple[str, ...] = tuple(STORE_SCHEMAS), partitions: int | None = None) -> list[str]:
+        """Write the visible rows of ``tables`` anew as the one batch ``batch``.
 
-    def write_logs(self, batch: str, logs: DataFrame) -> None:
-        """Logs of one batch, partitioned by UTC date and sorted by time
-        inside files so row-group statistics prune time ranges."""
-        ordered = logs.sortWithinPartitions("log_date", "timestamp")
-        self._overwrite_batch(ordered, self.logs_path, batch, ("log_date",))
-
-    def write_rollup(self, batch: str, counts: DataFrame) -> None:
-        """Minute-count deltas of one batch, partitioned by UTC date."""
-        rows = counts.select(*ROLLUP_COLUMNS).withColumn("log_date", F.to_date("bucket_start"))
-        self._overwrite_batch(rows, self.rollup_path, batch, ("log_date",))
-
-    def write_rejects(self, batch: str, rejects: DataFrame) -> None:
-        self._overwrite_batch(rejects, self.rejects_path, batch, ())
-
-    def write_reports(self, batch: str, reports: DataFrame) -> None:
-        self._overwrite_batch(reports, self.reports_path, batch, ())
-
-    def commit(self, spark: SparkSession, batch: str, replaces: list[str] | tuple[str, ...] = ()) -> None:
-        """Make every table's ``batch`` partition visible to readers, and hide
-        the batches it ``replaces`` (used by compaction)."""
-        spark.createDataFrame([(batch, list(replaces))], COMMIT_SCHEMA).withColumn(
-            "committed_at", F.current_timestamp()
-        ).write.mode("append").parquet(self.commits_path)
-
-    def compact(self, spark: SparkSession, batch: str, partitions: int | None = None) -> list[str]:
-        """Rewrite all visible batches into the one batch ``batch``.
-
-        Logs are range-partitioned by date and time, so each file is large and
-        covers a narrow time range even for a date holding most rows; minute
-        counts are folded to one row per key; rejects and reports are carried
-        over.  One commit row publishes the new batch and hides the replaced
-        ones, so readers see either the old batches or the compacted one.
-        Returns the replaced batch ids.
+        Logs are dealt by date and time, so each file is large and covers a narrow
+        time range even for a date that holds most rows; minute counts are folded to
+        one row per key.  Readers see the old files or the new ones.  Returns the
+        replaced batches.
         """
-        if _has_data(spark, self.commits_path):
-            known = {r[0] for r in spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).select(BATCH).collect()}
-            if batch in known:
-                raise ValueError(f"batch {batch!r} already exists; compaction needs a new batch id")
-        replaced = self.committed(spark)
+        seen = self.snapshot(spark)
+        if batch in seen.batches:
+            raise ValueError(f"batch {batch!r} already exists; compaction needs a new batch id")
+        replaced = [name for name, old in seen.batches.items() if old.tables & set(tables)]
         if not replaced:
             return []
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        logs = self.logs(spark)
-        if logs is not None:
-            clustered = logs.drop(BATCH).repartitionByRange(n, "log_date", "timestamp")
-            self.write_logs(batch, clustered)
-        deltas = self.rollup_deltas(spark)
-        if deltas is not None:
-            self.write_rollup(batch, compact_rollup(deltas.select(*ROLLUP_COLUMNS)))
-        rejects = self.rejects(spark)
-        if rejects is not None:
-            self.write_rejects(batch, rejects.drop(BATCH))
-        reports = self.reports(spark)
-        if reports is not None:
-            self.write_reports(batch, reports.drop(BATCH))
-        self.commit(spark, batch, replaced)
+        rows = {name: seen.read(name) for name in tables}
+        if "rollup" in rows:
+            rows["rollup"] = compact_rollup(rows["rollup"])
+        folder = self.write(**{name: some for name, some in rows.items() if name != "logs"})
+        if "logs" in rows:
+            n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            dealt = rows["logs"].repartitionByRange(n, "log_date", "timestamp").sortWithinPartitions("log_date", "timestamp")
+            dealt.write.partitionBy("log_date").parquet(f"{self.path}/logs/{WRITE}={folder}")
+        self.commit(spark, batch, folder, tables, replaced)
         return replaced
 
-    # -- reading ---------------------------------------------------------------
-
-    def committed(self, spark: SparkSession) -> list[str]:
-        """Ids of the visible batches: committed and not replaced by a later
-        compaction (one small row per commit)."""
-        if not _has_data(spark, self.commits_path):
-            return []
-        rows = spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).collect()
-        hidden = {b for r in rows for b in (r["replaces"] or [])}
-        return sorted({r[BATCH] for r in rows} - hidden)
+    def expire(self, spark: SparkSession, batch: str, cutoff: dt.datetime) -> None:
+        """Remove logs with a timestamp before ``cutoff`` (UTC), and their counts.
 
-    def _read_committed(self, spark: SparkSession, path: str) -> DataFrame | None:
-        batches = self.committed(spark)
-        if not batches or not _has_data(spark, path):
-            return None
-        # Batch ids are text; left to itself Spark reads "0001" as the number 1.
-        found = spark.read.parquet(path).schema
-        schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == BATCH else f for f in found])
-        return spark.read.schema(schema).parquet(path).where(F.col(BATCH).isin(batches))
+        Earlier dates are only hidden.  Of the cutoff's date, the remaining logs are
+        written anew.  So are its counts from the cutoff's minute on, less those of
+        the logs removed within that minute.  Doing it again changes nothing.
+        """
+        seen, day, limit = self.snapshot(spark), cutoff.date(), utc_literal(cutoff)
+        minute = truncate_minute(limit)
+        logs = seen.logs().where(F.col("log_date") == F.lit(day))
+        removed = rollup_minutes(logs.where((F.col("timestamp") >= minute) & (F.col("timestamp") < limit)))
+        counts = seen.read("rollup").where((F.col("log_date") == F.lit(day)) & (F.col("bucket_start") >= minute))
+        left = counts.select(*ROLLUP_COLUMNS).unionByName(removed.withColumn("count", -F.col("count")))
+        folder = self.write(logs=logs.where(F.col("timestamp") >= limit), rollup=compact_rollup(left).where(F.col("count") != 0))
+        self.commit(spark, batch, folder, ("logs", "rollup"), expired_through=day)
 
-    def logs(self, spark: SparkSession) -> DataFrame | None:
-        return self._read_committed(spark, self.logs_path)
+    # -- reading ---------------------------------------------------------------
 
-    def rollup_deltas(self, spark: SparkSession) -> DataFrame | None:
-        return self._read_committed(spark, self.rollup_path)
+    def snapshot(self, spark: SparkSession) -> Snapshot:
+        """What is committed now.  Use one snapshot to read tables that must fit."""
+        return Snapshot(spark, self.path)
 
-    def rollup(self, spark: SparkSession) -> DataFrame | None:
-        """Current minute counts: the base version plus committed deltas, one
-        row per key.
+    def logs(self, spark: SparkSession) -> DataFrame:
+        return self.snapshot(spark).logs()
 
-        ``log_date`` (the date of ``bucket_start``) stays a grouping column, so
-        a filter on it passes through the aggregate and prunes date
-        partitions of the deltas.
-        """
-        parts = []
-        base = self.rollup_base.read(spark)
-        if base is not None:
-            parts.append(base.select(*ROLLUP_COLUMNS).withColumn("log_date", F.to_date("bucket_start")))
-        deltas = self.rollup_deltas(spark)
-        if deltas is not None:
-            parts.append(deltas.select(*ROLLUP_COLUMNS, "log_date"))
-        if not parts:
-            return None
-        rows = parts[0]
-        for more in parts[1:]:
-            rows = rows.unionByName(more)
-        return rows.groupBy("bucket_start", "service", "level", "log_date").agg(
-            F.sum("count").cast("bigint").alias("count")
-        )
+    def rollup(self, spark: SparkSession) -> DataFrame:
+        return self.snapshot(spark).rollup()
 
-    def rejects(self, spark: SparkSession) -> DataFrame | None:
-        return self._read_committed(spark, self.rejects_path)
+    def rejects(self, spark: SparkSession) -> DataFrame:
+        return self.snapshot(spark).read("rejects")
 
-    def reports(self, spark: SparkSession) -> DataFrame | None:
-        return self._read_committed(spark, self.reports_path)
+    def reports(self, spark: SparkSession) -> DataFrame:
+        return self.snapshot(spark).read("reports")
