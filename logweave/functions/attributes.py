@@ -11,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# DecimalFormat pattern for numbers: the shortest digits that read back as the
-# same double, with no exponent, no grouping and no trailing zeros or point.
-# 340 optional fraction digits reach the smallest subnormal double.
-NUMBER_TEXT_FORMAT = "0." + "#" * 340
+SMALLEST_NORMAL = 2.0**-1022
+WHOLE_NUMBERS = 2**53  # up to here doubles hold every whole number
 
 
 def parse_attributes(json_text: Column) -> Column:
@@ -27,15 +25,38 @@ def attribute_map(attributes: Column) -> Column:
     return F.try_variant_get(attributes, "$", "map<string,variant>")
 
 
+def number_text(number: Column) -> Column:
+    """The shortest decimal that reads back as the same double, without exponent and
+    without trailing zeros or point.
+
+    A decimal of up to 15 digits survives the way through a double, so 15, 16 and 17
+    digits are tried.  Only the smallest doubles may need fewer.  (A few large or
+    small powers of two keep 17 digits where a less near decimal has 16.)
+    """
+    fewest = F.when(F.abs(number) < SMALLEST_NORMAL, F.sequence(F.lit(0), F.lit(16))).otherwise(F.sequence(F.lit(14), F.lit(16)))
+    written = F.transform(fewest, lambda n: F.call_function("format_string", F.concat(F.lit("%."), n.cast("string"), F.lit("e")), number))
+    short = F.filter(written, lambda text: text.cast("double") == number)[0]
+    # The parts of "-1.250e+03": digits "125" and the place of the point.
+    digits = F.regexp_replace(F.regexp_replace(short, "e.*|[-.]", ""), "(?<=.)0+$", "")
+    point = F.substring_index(short, "e", -1).cast("int") + 1
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(F.length(digits) <= point, F.rpad(digits, point, F.lit("0")))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits))))
+    )
+    return F.concat(F.when(number < 0, "-").otherwise(""), plain)
+
+
 def value_text(value: Column) -> Column:
     """The text of one attribute value: strings as themselves, booleans as
     ``true``/``false``, numbers in canonical decimal form."""
     kind = F.schema_of_variant(value)
-    as_double = F.variant_get(value, "$", "double") + F.lit(0.0)  # -0.0 becomes 0.0
+    whole = F.when(kind == "BIGINT", F.variant_get(value, "$", "bigint"))
     return (
         F.when(kind == "STRING", F.variant_get(value, "$", "string"))
         .when(kind == "BOOLEAN", F.variant_get(value, "$", "boolean").cast("string"))
-        .otherwise(F.call_function("format_number", as_double, F.lit(NUMBER_TEXT_FORMAT)))
+        .when(whole.between(-WHOLE_NUMBERS, WHOLE_NUMBERS), whole.cast("string"))
+        .otherwise(number_text(F.variant_get(value, "$", "double")))
     )
 
 

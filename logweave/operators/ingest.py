@@ -73,45 +73,20 @@ def submitted_entries(requests: DataFrame) -> DataFrame:
     ).withColumn("index", F.col("index").cast("int"))
 
 
-def _json_scalar(value: Column) -> Column:
-    """JSON text of one VARIANT value.  Numbers too large for a double are
-    written as ``1e999``/``-1e999``, which read back as the same infinite
-    number, instead of the text ``"Infinity"``."""
-    kind = F.schema_of_variant(value)
-    number = F.variant_get(value, "$", "double")
-    return (
-        F.when((kind == "DOUBLE") & (number == F.lit(float("inf"))), F.lit("1e999"))
-        .when((kind == "DOUBLE") & (number == F.lit(float("-inf"))), F.lit("-1e999"))
-        .otherwise(F.to_json(value))
-    )
-
-
-def _json_key(key: Column) -> Column:
-    """A map key as a quoted, escaped JSON string."""
-    return F.regexp_extract(F.to_json(F.array(key)), r"^\[(.*)\]$", 1)
-
-
-def _json_object(members: Column, render) -> Column:
-    """JSON text of a ``map<string, variant>`` with ``render`` for values."""
-    parts = F.transform(F.map_entries(members), lambda e: F.concat(_json_key(e["key"]), F.lit(":"), render(e["value"])))
-    return F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}"))
-
-
-def entry_json(entry: Column) -> Column:
-    """JSON text of a submitted entry that keeps every value's JSON type,
-    including infinite numbers in the entry or in its nested objects."""
-
-    def member(value: Column) -> Column:
-        inner = F.try_variant_get(value, "$", "map<string,variant>")
-        return F.when(inner.isNotNull(), _json_object(inner, _json_scalar)).otherwise(_json_scalar(value))
-
-    top = F.try_variant_get(entry, "$", "map<string,variant>")
-    return F.when(top.isNotNull(), _json_object(top, member)).otherwise(_json_scalar(entry))
+# Put behind the word in texts, so that it differs from an infinite number, which is
+# rendered as "Infinity".
+TEXT_MARK = "\ue000"
 
 
 def entry_texts(requests: DataFrame) -> DataFrame:
-    """``request_seq, index, entry`` with each entry as JSON text."""
-    return submitted_entries(requests).select("request_seq", "index", entry_json(F.col("entry")).alias("entry"))
+    """``request_seq, index, entry`` with each entry as JSON text.  Numbers too large
+    for a double are written as ``1e999``, which reads back as the same number."""
+    word, marked = F.lit("Infinity"), F.lit("Infinity" + TEXT_MARK)
+    entries = submitted_entries(requests.withColumn("body", F.replace("body", word, marked)))
+    text = F.to_json("entry")
+    for written, meant in (('"Infinity"', "1e999"), ('"-Infinity"', "-1e999"), ("Infinity" + TEXT_MARK, "Infinity")):
+        text = F.replace(text, F.lit(written), F.lit(meant))
+    return entries.select("request_seq", "index", text.alias("entry"))
 
 
 def entry_schema_reasons(requests: DataFrame) -> DataFrame:

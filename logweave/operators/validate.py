@@ -34,16 +34,32 @@ JSON_OPTIONS = {
 }
 
 
+# Bodies that may hold the key "logs" more than once, also in escaped letters.
+MAYBE_REPEATED = r'(?s)logs".*logs"|\\u00[67]'
+
+
 def parse_body(body: Column) -> Column:
-    """Body text to a struct: ``valid``, whether it is JSON, and
-    ``logs``, the ``logs`` array of an object body as ``array<variant>``.
+    """Body text to a struct: ``valid``, whether it is one JSON value, and ``logs``,
+    the ``logs`` array of an object body as ``array<variant>``.
+
+    ``logs`` is NULL when the body is not an object, has no ``logs`` key, or the last
+    value of that key is not an array.  Each entry is a VARIANT of its own, so the
+    size limit of VARIANT values holds for an entry and not for the request.
 
-    ``logs`` is NULL when the body is not an object, has no ``logs`` key, or
-    ``logs`` is not an array.  Each entry is a VARIANT of its own, so the size
-    limit of VARIANT values holds for an entry and not for the request.
+    The body is read as the first of two elements of an array.  With text behind its
+    value, the array breaks off or has another length.
     """
-    logs = F.from_json(body, "logs array<variant>", JSON_OPTIONS)["logs"]
-    return F.struct((logs.isNotNull() | F.try_parse_json(body).isNotNull()).alias("valid"), logs.alias("logs"))
+    wrapped = F.concat(F.lit("["), body, F.lit(",{}]"))
+    objects = F.from_json(wrapped, "array<struct<logs:array<variant>>>", JSON_OPTIONS)
+    values = F.from_json(wrapped, "array<variant>", JSON_OPTIONS)
+    first = F.get(objects, F.lit(0))["logs"]
+    # Without an array there, all of the body must be read to know that it is JSON.
+    length = F.when(first.isNotNull(), F.size(objects)).otherwise(F.size(values))
+    valid = F.coalesce(length == 2, F.lit(False))
+    # An array under an earlier key of the same name would stay if the last is none.
+    last = F.try_variant_get(F.get(values, F.lit(0)), "$.logs", "array<variant>")
+    logs = F.when(body.rlike(MAYBE_REPEATED) & values.isNotNull(), last).otherwise(first)
+    return F.struct(valid.alias("valid"), F.when(valid, logs).alias("logs"))
 
 
 def envelope_error(parsed: Column) -> Column:

@@ -37,7 +37,7 @@ def _norm(value, column: str):
     if isinstance(value, list | tuple):
         return tuple(_norm(v, column) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v, column)) for k, v in value.items()))
+        return tuple(_norm(v, column) for v in value.values())  # a struct
     if hasattr(value, "asDict"):
         return tuple(_norm(v, column) for v in value)
     return value

@@ -114,3 +114,19 @@ def test_accepted_logs(requests, model):
         assert json.loads(r["attributes"]) == e.get("attributes", {})
         assert set(r["attr_text"] or {}) == set(e.get("attributes", {}))
         assert r["log_date"] == ts.date()
+
+
+def test_odd_bodies(spark):
+    """Made-up bodies: repeated keys, text behind the value, numbers out of range."""
+    configure(spark)
+    bodies = [
+        '{"logs":[{"a":{"b":{"c":1e999,"d":"Infinity"}}},[-1e999,"x"],"Infinity","5",5,null]}', '{"logs":[1],"logs":5}', '{"logs":5,"logs":[1]}',
+        '{"log\\u0073":[7],"logs":{}}', '{"logs":[1]}{"logs":[2,3]}', '{"logs":[1]}]', '{"logs":[1]},{}', '{"logs":[1]} x', '1],[2', "5 6", "5",
+        "", "[]", "[[]", '"logs"', "null", ' {"logs":[1]} \n', '{"logs":[1,2', '{"logs":null}', '{"logs":["\\"logs\\":[",{"logs":[]}]}', '{"logs":[NaN]}',
+    ]
+    requests = spark.createDataFrame([(i, dt.datetime(2026, 7, 1), body) for i, body in enumerate(bodies)], "request_seq bigint, received_at timestamp, body string")
+    errors = {r.request_seq: r.error for r in ops.batch_errors(requests).collect()}
+    wanted = [ingest_model.envelope_error(body) for body in bodies]
+    assert errors == {i: error for i, (error, _) in enumerate(wanted)}
+    texts = {(r["request_seq"], r["index"]): json.loads(r.entry) for r in ops.entry_texts(requests).collect()}
+    assert texts == {(i, at): entry for i, (_, logs) in enumerate(wanted) for at, entry in enumerate(logs or [])}

@@ -3,14 +3,18 @@
 import datetime as dt
 import decimal
 import json
+import math
 import os
+import random
 import re
+import struct
 
 import pytest
 from pyspark.sql import functions as F
 
 from logweave.functions.render import bucket_text, id_text, timestamp_text
 from logweave.functions.attributes import attribute_text, attribute_tokens, parse_attributes
+from logweave.functions.attributes import number_text as shortest
 from logweave.functions.text import like_pattern, like_pattern_column, message_matches, plain_needle
 from logweave.functions.times import bucket_start, parse_argument_time, parse_entry_timestamp, parse_time_argument
 from logweave.operators.ingest import log_id
@@ -63,6 +67,16 @@ def test_number_text_forms(spark):
     assert got == ["1.5", "2", "1000", "0.0000001", "0", "123", "1.5", "1.50", "true", "12.125"]
 
 
+def test_numbers_take_the_fewest_digits(spark):
+    configure(spark)
+    draw = random.Random(4)
+    numbers = [2e23, 8.41e21, 1e23, 5e-324, 1.7976931348623157e308, 2.2250738585072014e-308, 1e-310, 9007199254740993.0, 0.1 + 0.2, -2e-3, 123456789012345680.0]
+    numbers += [struct.unpack("<d", draw.randbytes(8))[0] for _ in range(2000)] + [round(draw.uniform(-1e6, 1e6), draw.randrange(9)) for _ in range(500)]
+    numbers = [x for x in numbers if math.isfinite(x)]
+    df = spark.createDataFrame([(x,) for x in numbers], "x double").coalesce(1)
+    assert [r[0] for r in df.select(shortest(F.col("x"))).collect()] == [number_text(x) for x in numbers]
+
+
 def test_tokens_keep_keys_apart(spark):
     configure(spark)
     df = spark.createDataFrame([('{"a=b": "c"}',), ('{"a": "b=c"}',), ("{}",), ('{"🔑": "x", "b": 1}',)], "attributes string")
