@@ -105,12 +105,12 @@ class ContextTrees:
             total += np.where(open_ & known[:, None], escape[at], 0)
         return total + 8 * open_  # a byte that a language never met costs a whole byte
 
-    def code_lengths(self, texts: list[str]) -> np.ndarray:
-        """Bits of each text in every language."""
+    def code_lengths(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Bits of each text in every language, and the bytes that they are for."""
         packed, sizes = grams(texts)
         distinct, at = np.unique(packed, return_inverse=True)
         bits, document = self.bits(distinct), np.repeat(np.arange(len(texts)), sizes)
-        return np.stack([np.bincount(document, bits[at, i], len(texts)) for i in range(len(self.languages))], 1)
+        return np.stack([np.bincount(document, bits[at, i], len(texts)) for i in range(len(self.languages))], 1), sizes
 
 
 def learn_languages(docs: DataFrame, column: str = "text", label: str = "lang", per_language: int = 300, longest: int = 50_000) -> ContextTrees:
@@ -132,26 +132,30 @@ def has_letter(column: str) -> Column:
 
 
 def identify_languages(docs: DataFrame, trees: ContextTrees, column: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` from whole texts.
+    """``docs`` with ``lang_pred``, ``score`` and ``byte_bits`` from whole texts.
 
     The score is the probability of the predicted language when all were
-    equally likely before.  Texts that are null or hold no letter get ``und``
-    and score 0.  The two names must be free in ``docs``.
+    equally likely before.  ``byte_bits`` is the mean code length of a letter's byte
+    in that language.  Texts that are null or hold no letter get ``und``, score 0 and
+    no code length.  The three names must be free in ``docs``.
     """
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in filled_texts(batches, column):
-            if trees.languages:
-                bits = trees.code_lengths(texts)
-                best = bits.argmin(1)
+            known = batch.column(len(batch.schema) - 1).to_numpy(zero_copy_only=False).astype(bool)
+            known &= bool(trees.languages)
+            names, chance, mean = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts))
+            if known.any():
+                bits, sizes = trees.code_lengths(texts)
                 chance = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
-                known = batch.column("has_letter").to_numpy(zero_copy_only=False)
-                names = np.where(known, np.array(trees.languages, object)[best], UNKNOWN)
-                chance = np.where(known, chance, 0.0)
-            else:
-                names, chance = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            rest = batch.drop_columns(["has_letter"])
-            yield with_columns(rest, lang_pred=pa.array(names, pa.string()), score=pa.array(chance, pa.float64()))
-
-    added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
-    return docs.withColumn("has_letter", has_letter(column)).mapInArrow(identified, T.StructType([*docs.schema.fields, *added]))
+                names = np.where(known, np.array(trees.languages, object)[bits.argmin(1)], UNKNOWN)
+                mean = bits.min(1) / np.maximum(sizes, 1)
+            rest = pa.RecordBatch.from_arrays(batch.columns[:-1], batch.schema.names[:-1])
+            yield with_columns(
+                rest, lang_pred=pa.array(names, pa.string()), score=pa.array(np.where(known, chance, 0.0), pa.float64()),
+                byte_bits=pa.array(mean, pa.float64(), mask=~known),
+            )
+
+    kinds = {"lang_pred": T.StringType(), "score": T.DoubleType(), "byte_bits": T.DoubleType()}
+    marked = docs.select("*", has_letter(column).alias("letters of a text"))
+    return marked.mapInArrow(identified, T.StructType([*docs.schema.fields, *(T.StructField(*kind) for kind in kinds.items())]))

@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,19 @@ from logweave.session import scratch_dir
 
 BLOCK_SHINGLES = 2_000_000  # shingles of the sets that a task compares with each other
 SPACE = 32
+LONG_WORD = 64
+
+
+def short_name(word: bytes) -> bytes:
+    """The word, or its digest if it is long: sums modulo 2^64 can't tell some very
+    long regular words apart."""
+    return word if len(word) <= LONG_WORD else blake2b(word, digest_size=16).hexdigest().encode()
 
 
 def shingle_sets(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of all texts in a row, sorted within each text, and
     the size of each text's set."""
-    words = [text.encode().lower().split() for text in texts]  # bytes: only A-Z and ASCII blanks count
+    words = [[*map(short_name, text.encode().lower().split())] for text in texts]  # bytes: only A-Z and ASCII blanks count
     counts = np.array([*map(len, words)], np.int64)
     flat = [word for text in words for word in text]
     ends = np.cumsum([len(word) + 1 for word in flat], dtype=np.int64)

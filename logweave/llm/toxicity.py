@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,6 +24,7 @@ from logweave.llm.sampling import sample_texts
 WORD = re.compile(r"\w+")
 BEGINNINGS = (4, 5, 6)  # letters of word beginnings, which inflected forms share
 FOLDS = 3
+LEAST_TEXTS = 3  # of the sample that a telling term occurs in
 
 # English terms of abuse by kind.  Documents labelled toxic that hold such a
 # term belong to its category; the last category is the label itself, in any
@@ -47,13 +48,13 @@ class Link:
     earlier: np.ndarray
     bias: float
 
-    def chance(self, held: list[set[str]], before: np.ndarray) -> np.ndarray:
+    def chance(self, held: list[Collection[str]], before: np.ndarray) -> np.ndarray:
         known = self.weights.keys()
         logit = [sum(self.weights[term] for term in known & text) for text in held]
         return 1 / (1 + np.exp(-np.clip(np.array(logit) + before @ self.earlier + self.bias, -40, 40)))
 
 
-def telling_terms(held: list[set[str]], mark: np.ndarray, most: int) -> list[str]:
+def telling_terms(held: list[Collection[str]], mark: np.ndarray, most: int) -> list[str]:
     """The terms whose presence tells most about a label: those with the largest
     distance between the label's mean with and without them, in standard errors."""
     with_, of = Counter(), Counter()
@@ -62,11 +63,11 @@ def telling_terms(held: list[set[str]], mark: np.ndarray, most: int) -> list[str
         if toxic:
             of.update(text)
     share, n = mark.mean(), len(held)
-    weight = {t: abs(of[t] - c * share) / np.sqrt(c * (1 - c / n) + 1) for t, c in with_.items() if c >= 3}
+    weight = {t: abs(of[t] - c * share) / np.sqrt(c * (1 - c / n) + 1) for t, c in with_.items() if c >= LEAST_TEXTS}
     return sorted(weight, key=lambda t: (-weight[t], t))[:most]
 
 
-def fit_link(held: list[set[str]], before: np.ndarray, mark: np.ndarray, most_terms: int, rounds: int = 150) -> Link:
+def fit_link(held: list[Collection[str]], before: np.ndarray, mark: np.ndarray, most_terms: int, rounds: int = 150) -> Link:
     chosen = telling_terms(held, mark, most_terms)
     place = {term: i for i, term in enumerate(chosen)}
     rows = [[place[t] for t in place.keys() & text] for text in held]
@@ -94,7 +95,12 @@ class Chain:
     @classmethod
     def learn(cls, texts: list[str], marks: np.ndarray, categories: tuple[str, ...], most_terms: int) -> Chain:
         """``marks``: a column of 0 and 1 for each category."""
-        held, chain = [terms(text) for text in texts], cls(categories)
+        # Rare terms are never chosen.  Without them, and with one copy of each other
+        # term, the sample takes little memory.
+        counts = Counter(term for text in texts for term in terms(text))
+        common = {term: term for term, count in counts.items() if count >= LEAST_TEXTS}
+        held = [tuple(common[term] for term in terms(text) if term in common) for text in texts]
+        chain = cls(categories)
         part, before = np.arange(len(held)) % FOLDS, np.zeros((len(held), 0))
         for i in range(len(categories)):
             mark, unseen = marks[:, i], np.zeros(len(held))

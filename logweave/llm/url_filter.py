@@ -3,7 +3,7 @@
 Addresses of one host mostly follow a few templates, such as ``/news/*``.  Path
 segments that vary from page to page become wildcards, sibling branches whose pages are judged
 alike are merged, and a template is rejected when most of its labelled pages
-are bad.  Pages that a rule decides serve as the labels; their verdicts carry
+are bad, by a share that is smoothed for small numbers.  Pages that a rule decides serve as the labels; their verdicts carry
 over to addresses of the same template that no rule covers.  What is known of
 other hosts doesn't count, and a template without labels is allowed.
 
@@ -22,6 +22,10 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ALLOW, BLOCK = "allow", "block"
 
 CHANCE = 1.96  # standard errors that a difference between shares may have by chance
+# A template is rejected when this share of its labelled pages is bad, counting two
+# further good and two further bad pages that smooth small numbers: four pages suffice
+# if all are bad.
+IMPURE, SMOOTHING = 0.75, 2
 
 
 @dataclass(frozen=True)
@@ -101,10 +105,10 @@ def judge_templates(shapes: DataFrame) -> DataFrame:
 
     # Merged branches add to the evidence against a template whose own labels
     # are mostly bad; they never outvote its own.
-    beyond_chance = 2 * F.col("all_bad") - F.col("all_labelled") > CHANCE * F.sqrt("all_labelled")
+    smoothed = (F.col("all_bad") + SMOOTHING) / (F.col("all_labelled") + 2 * SMOOTHING)
     judged = merged.join(purity, ["host", "merged", "similar"]).select(
         "host", "template", "merged", F.try_divide("all_bad", "all_labelled").alias("bad_share"),
-        ((2 * F.col("bad") > F.col("labelled")) & beyond_chance).alias("rejected"),
+        ((2 * F.col("bad") > F.col("labelled")) & (smoothed >= IMPURE)).alias("rejected"),
     )
     return tree.select("host", "shape", "template").join(judged, ["host", "template"]).select("host", "shape", F.col("merged").alias("template"), "bad_share", "rejected")
 
@@ -115,8 +119,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_column: str = "page_id",
     which is null without labelled pages.
 
     ``rules`` is a short list kept by hand.  A page without a rule is blocked
-    when more than half of its template's labelled pages are, by more than
-    chance explains: four pages suffice if all are bad.  Null and malformed urls
+    when the smoothed share of bad pages among its template's labelled ones is
+    three quarters or more.  Null and malformed urls
     have an empty host and path; they form a template of their own, without
     labels.  Repeated rows are judged each; other columns are ignored.
     """

@@ -50,3 +50,13 @@ def test_equals_comparison_of_all_pairs(spark, monkeypatch, block):
     assert len(found) == len(rows)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 4, Fraction(85, 100))
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_long_regular_words_stay_apart(spark):
+    """Words that sums modulo 2^64 can't tell apart."""
+    prepare(spark)
+    word = "a"
+    while len(word) < 4096:
+        word += word.translate({97: 98, 98: 97})
+    docs = spark.createDataFrame([(1, word), (2, word.translate({97: 98, 98: 97})), (3, word.upper())], "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()} == {1: 1, 2: 2, 3: 1}
