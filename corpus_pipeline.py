@@ -6,25 +6,35 @@ the folder of tables.  All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.bpe import encode_texts
 from logweave.llm.decontamination import find_benchmark
 from logweave.llm.jobs import tokenizer_text
-from logweave.llm.language_id import UNKNOWN, identify_languages, learn_languages
+from logweave.llm.language_id import has_letter, identify_languages, learn_languages
 from logweave.llm.near_duplicates import near_duplicate_groups
 from logweave.llm.repeated_passages import remove_repeated
 from logweave.llm.runtime import prepare, read_table
 from logweave.session import scratch_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+PLAIN_BITS = 8  # of a byte that nothing is known of
+UNREADABLE, MARK = "\N{REPLACEMENT CHARACTER}", "\ufdd0"  # the mark is a code point that never stands for a character
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in a language; those without any letter go."""
+    """Documents in one of the languages that the labelled ones are in.
+
+    Those without any letter go, and those whose letters take as many bits to code in
+    the best language as they have: the language explains nothing of them.  Without
+    labels there is nothing to judge by, and every document with a letter stays.
+    """
     prepare(spark)
-    return identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select(COLUMNS)
+    trees = learn_languages(docs)
+    if not trees.languages:
+        return docs.where(has_letter("text")).select(COLUMNS)
+    return identify_languages(docs, trees).where(F.col("byte_bits") < PLAIN_BITS).select(COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -34,12 +44,23 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: st
     return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(COLUMNS)
 
 
+def whole_characters(kept: Column) -> Column:
+    """Bytes as text without the parts of characters that a cut has left.  Replacement
+    characters that were there before stay: they are written differently meanwhile."""
+    text = kept.cast("string")
+    for old, new in ((MARK, MARK + "m"), (UNREADABLE, MARK + "u")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    text = F.replace(F.make_valid_utf8(text), F.lit(UNREADABLE), F.lit(""))
+    for old, new in ((MARK + "u", UNREADABLE), (MARK + "m", MARK)):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without passages that stand in earlier ones too; those of which
     nothing is left go.  Characters that a cut splits go with the passage."""
     prepare(spark)
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
-    cut = remove_repeated(docs).withColumn("text", F.when(F.size("removed") > 0, rest).otherwise(F.col("text")))
+    cut = remove_repeated(docs).withColumn("text", F.when(F.size("removed") > 0, whole_characters(F.col("kept"))).otherwise(F.col("text")))
     return cut.where(F.length("text") > 0).withColumn("n_chars", F.length("text").cast("bigint")).select(COLUMNS)
 
 
