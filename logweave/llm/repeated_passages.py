@@ -1,11 +1,9 @@
 """Removal of long passages that occur earlier in the corpus, byte by byte.
 
 A position is repeated when the ``length`` bytes from it on also start earlier.
-Positions are told apart by prefix doubling: they are ranked by a short prefix,
-those whose rank is unique are done, and the others are ranked again by pairs
-of ranks, their own and that of the position behind the prefix, until the
-prefix reaches ``length``.  Ranks are hashes of the prefixes, so each task can
-name them alone; sorting them across the corpus shows which are unique.
+Positions are ranked in two rounds.  Those whose rank is unique after the first are
+done; the others are ranked again by all ``length`` bytes.  Ranks are hashes, so each
+task can name them alone; sorting them across the corpus shows which are unique.
 
 Neighbouring positions mostly share their fate.  The first round therefore
 ranks runs of positions: in every window of ``length`` bytes the prefix with the
