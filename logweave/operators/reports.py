@@ -1,5 +1,5 @@
 """Reports over the log table: drifted counts, repeated logs, error messages alike,
-attributes in use, durations, and the way of traced requests.
+incidents, attributes in use, durations, and the way of traced requests.
 
 Groups may be as uneven as services are.  Each report first reduces rows to partial
 counts, least and greatest values, so that a group costs one row per task, however
@@ -37,6 +37,39 @@ def error_patterns(logs: DataFrame) -> DataFrame:
     )
 
 
+def error_incidents(logs: DataFrame, gap_minutes: int = 5) -> DataFrame:
+    """Errors of a service that follow one another within ``gap_minutes``: ``service,
+    started_at, ended_at, errors, logs, first_id, first_message``.
+
+    ``logs`` counts the service's rows of any level from the first error to the last.
+    The first row is the earliest, of several at one time that with the smallest id.
+    Rows without a timestamp are left out.
+
+    Errors in the same slot of ``gap_minutes`` always belong together, and an incident
+    has errors in every slot that it spans.  So only one row per slot is sorted, however
+    many errors a service has, and each log belongs to the incident of its slot, if any.
+    """
+    slotted = logs.where(F.col("timestamp").isNotNull()).withColumn("slot", F.window("timestamp", f"{gap_minutes} minutes")["start"])
+    errors = slotted.where(F.col("level") == "error").groupBy("service", "slot").agg(
+        F.count("*").alias("errors"), F.min("timestamp").alias("first_error"), F.max("timestamp").alias("last_error"),
+        F.min(F.struct("timestamp", "id", "message")).alias("first"),
+    )
+    in_time = Window.partitionBy("service").orderBy("slot")
+    late = F.col("first_error") - F.lag("last_error").over(in_time) > F.make_dt_interval(mins=F.lit(gap_minutes))
+    slots = errors.withColumn("begins", F.when(F.coalesce(late, F.lit(True)), F.col("first_error")))
+    slots = slots.withColumn("started_at", F.last("begins", ignorenulls=True).over(in_time))
+    incidents = slots.groupBy("service", "started_at").agg(
+        F.max("last_error").alias("ended_at"), F.sum("errors").alias("errors"), F.min("first").alias("first"), F.collect_list("slot").alias("slots")
+    )
+    spans = incidents.select("service", "started_at", "ended_at", F.explode("slots").alias("slot"))
+    moments = slotted.groupBy("service", "slot", "timestamp").agg(F.count("*").alias("rows"))
+    counted = moments.join(spans, ["service", "slot"]).where(F.col("timestamp").between(F.col("started_at"), F.col("ended_at")))
+    sizes = counted.groupBy("service", "started_at").agg(F.sum("rows").alias("logs"))
+    return incidents.join(sizes, ["service", "started_at"]).select(
+        "service", "started_at", "ended_at", "errors", "logs", F.col("first.id").alias("first_id"), F.col("first.message").alias("first_message")
+    )
+
+
 def typed_attributes(attributes: Column) -> Column:
     """Attributes in a form that is equal for equal JSON objects: entries in the order
     of their keys, numbers as doubles, and a field of its own for each type."""

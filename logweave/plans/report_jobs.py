@@ -35,6 +35,26 @@ FROM stored_logs WHERE level = 'error' GROUP BY 1, 2
 """
 
 
+def service_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Each service's errors that follow one another within five minutes, as incidents."""
+    return reports.error_incidents(stored_logs(spark, root))
+
+
+SERVICE_INCIDENTS_SQL = """
+WITH errors AS (
+    SELECT *, coalesce(timestamp - lag(timestamp) OVER (PARTITION BY service ORDER BY timestamp, id) > INTERVAL 5 MINUTE, true) AS begins
+    FROM stored_logs WHERE level = 'error'),
+numbered AS (SELECT *, sum(begins::INT) OVER (PARTITION BY service ORDER BY timestamp, id ROWS UNBOUNDED PRECEDING) AS incident FROM errors),
+incidents AS (
+    SELECT service, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) AS errors,
+           first(id ORDER BY timestamp, id) AS first_id, first(message ORDER BY timestamp, id) AS first_message
+    FROM numbered GROUP BY service, incident)
+SELECT i.service, started_at, ended_at, errors, count(*) AS logs, first_id, first_message
+FROM incidents i JOIN stored_logs l ON l.service = i.service AND l.timestamp BETWEEN started_at AND ended_at
+GROUP BY ALL
+"""
+
+
 def resent_logs(spark: SparkSession, root: str) -> DataFrame:
     """Logs that came a second time, with the id of the first."""
     return reports.repeated_logs(stored_logs(spark, root))

@@ -2,9 +2,11 @@
 
 import json
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 
+from logweave.operators.reports import error_incidents
 from logweave.plans import report_jobs
 from logweave.plans.log_jobs import stored_logs
 from logweave.session import configure
@@ -66,3 +68,20 @@ def test_trace_paths(spark, folder, rows):
         services = list(dict.fromkeys(r["service"] for r in passed))
         expected[trace] = (len(passed), len(failed), passed[0]["timestamp"], passed[-1]["timestamp"], services, next(iter(failed), None))
     assert {r.trace_id: tuple(r)[1:] for r in report_jobs.traced_requests(spark, folder).collect()} == expected
+
+
+def test_incidents_end_after_five_quiet_minutes(spark):
+    """Gaps of exactly five minutes and a little more, ties, and a service that only has other levels."""
+    at = lambda seconds: datetime(2024, 1, 1, 0, 4, 59) + timedelta(seconds=seconds)
+    rows = [
+        (7, at(0), "error", "a", "x"), (3, at(0), "error", "a", "y"), (9, at(-1), "info", "a", "before"), (10, at(150), "info", "a", "within"),
+        (4, at(300), "error", "a", "z"), (5, at(600.001), "error", "a", "next"), (6, at(600.001), "debug", "a", "same time"),
+        (8, at(1), "error", "A", "alone"), (11, at(1), "warn", "b", "no error"), (12, None, "error", "b", "no time"),
+    ]
+    logs = spark.createDataFrame(rows, "id bigint, timestamp timestamp, level string, service string, message string")
+    assert sorted(map(tuple, error_incidents(logs).collect())) == [
+        ("A", at(1), at(1), 1, 1, 8, "alone"),
+        ("a", at(0), at(300), 3, 4, 3, "y"),
+        ("a", at(600.001), at(600.001), 1, 2, 5, "next"),
+    ]
+    assert error_incidents(logs.limit(0)).count() == 0
