@@ -207,6 +207,24 @@ def test_second_stream_keeps_the_logs_of_the_first(spark):
     assert totals(spark, store) == (4, 4, 4)
 
 
+def test_replayed_batch_replaces_itself_however_the_checkpoint_is_spelled(spark):
+    """The stream fails after its batch is stored; the restart names the same folder differently."""
+    work = scratch_dir(spark, "spellings")
+    plain = "/" + work.removeprefix("file:").lstrip("/")
+    _write_files(spark, f"{work}/requests", [[[entry(1), entry(2)]]])
+    store = LogStore(f"{work}/store")
+
+    def fail_afterwards(df, epoch_id):
+        store_writer(store, f"{plain}/checkpoint")(df, epoch_id)
+        raise RuntimeError("stopped before the checkpoint knew of the batch")
+
+    with pytest.raises(Exception):
+        start_ingest(spark, f"{work}/requests/*", store, f"{plain}/checkpoint", writer=fail_afterwards).awaitTermination()
+    assert totals(spark, store) == (2, 2, 2)
+    start_ingest(spark, f"{work}/requests/*", store, f"file://{plain}//checkpoint/").awaitTermination()
+    assert totals(spark, store) == (2, 2, 2)
+
+
 def test_batch_ids_are_text(spark):
     _write_files(spark, f"{(work := scratch_dir(spark, 'zeros'))}/requests", [[[entry(1)]]])
     store = LogStore(f"{work}/store")
