@@ -4,7 +4,9 @@ The index is a table of segments.  A segment holds a few megabytes of whole
 documents as posting lists: for each term, the places where it stands.  To find
 a phrase, the list of its rarest term is moved back by the term's offset, which
 gives the places where the phrase may start; the lists of the other terms, from
-the rarer to the more common, then strike out places that don't fit.  Segments
+the rarer to the more common, then strike out places that don't fit.  With some
+slack for every term the same lists give near matches, where words were put in,
+left out or swapped; those that need no slack among them are the exact ones.  Segments
 are searched where they lie, so no posting is shuffled, however common its term.
 """
 
@@ -26,6 +28,8 @@ from logweave.llm.runtime import filled_texts, list_column
 WORD_BYTES = bytes(b | 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
 INDEX_COLUMNS = "segment string, sizes array<int>, terms array<binary>, lengths array<int>, places array<int>"
+BORDER = 4  # free places behind each document, which no match can cross
+MATCH_COLUMNS = ["spans", "items", "near_spans", "near_items"]
 ITEM_BYTES_AT_ONCE = 16_000_000  # benchmark text that is sent to the tasks in one search
 
 
@@ -49,8 +53,7 @@ def build_index(docs: DataFrame, path: str, id_column: str = "doc_id", column: s
             flat = np.empty(int(sizes.sum()), object)
             flat[:] = [word for text in split for word in text]
             codes, terms = pd.factorize(flat)
-            # A free place behind each document keeps phrases from crossing it.
-            places = np.arange(len(flat)) + np.repeat(np.arange(len(sizes)), sizes)
+            places = np.arange(len(flat)) + BORDER * np.repeat(np.arange(len(sizes)), sizes)
             order = np.argsort(codes, kind="stable")
             row = {
                 "ids": pa.ListArray.from_arrays(pa.array([0, len(sizes)], pa.int32()), batch.column("id")),
@@ -70,55 +73,66 @@ def build_index(docs: DataFrame, path: str, id_column: str = "doc_id", column: s
 class PhraseSearch:
     """Windows of benchmark items, ready to be looked up in any segment."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
         phrases: dict[tuple[bytes, ...], set[str]] = {}
         for item, text in items:
             split = words(text)
             for start in range(max(len(split) - window, 0) + 1 if split else 0):
-                phrases.setdefault(tuple(split[start : start + window]), set()).add(item)
+                names = phrases.setdefault(tuple(split[start : start + window]), set())
+                if item is not None:
+                    names.add(item)
         self.vocabulary = {term: i for i, term in enumerate(sorted({term for phrase in phrases for term in phrase}))}
         self.phrases = [[self.vocabulary[term] for term in phrase] for phrase in phrases]
         self.items = [sorted(names) for names in phrases.values()]
         # Short items are filled up with a term of theirs, which changes no minimum.
         self.table = np.array([p + p[:1] * (window - len(p)) for p in self.phrases], np.int64).reshape(-1, window)
 
-    def starts(self, phrase: list[int], lists: dict[int, np.ndarray], slack: int) -> np.ndarray:
-        """Places where a phrase starts; each word may stand up to ``slack``
-        places away from where the rarest word puts it."""
+    def starts(self, phrase: list[int], lists: dict[int, np.ndarray], slack: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places where a phrase may start so that each of its words stands at most
+        ``slack`` places from its own, and at which of them the phrase is exact."""
         rarest_first = sorted(range(len(phrase)), key=lambda i: len(lists[phrase[i]]))
         found = lists[phrase[rarest_first[0]]] - rarest_first[0]
-        for offset in rarest_first[1:]:
+        if slack:
+            found = np.unique(found[:, None] + np.arange(-slack, slack + 1))
+        exact = np.ones(len(found), bool)
+        for offset in rarest_first if slack else rarest_first[1:]:
             places, wanted = lists[phrase[offset]], found + offset
             after = np.searchsorted(places, wanted - slack)
-            found = found[(after < len(places)) & (places[np.minimum(after, len(places) - 1)] <= wanted + slack)]
+            near = (after < len(places)) & (places[np.minimum(after, len(places) - 1)] <= wanted + slack)
+            found, exact, wanted = found[near], exact[near], wanted[near]
             if not len(found):
                 break
-        return found
-
-    def search(self, sizes: np.ndarray, terms: list[bytes], lengths: np.ndarray, places: np.ndarray, slack: int) -> tuple[np.ndarray, set[tuple[int, str]]]:
-        """Which places of a segment lie in a match, and pairs of document and item."""
-        begins = np.cumsum(sizes + 1) - sizes - 1
-        hit = np.zeros(int((sizes + 1).sum()), bool)
-        ends, lists, counts, pairs = np.cumsum(lengths), {}, np.zeros(len(self.vocabulary), bool), set()
+            if slack:
+                exact &= places[np.minimum(np.searchsorted(places, wanted), len(places) - 1)] == wanted
+        return found, exact
+
+    def search(self, sizes: np.ndarray, terms: list[bytes], lengths: np.ndarray, places: np.ndarray, slack: int) -> list[tuple[np.ndarray, set[tuple[int, str]]]]:
+        """Which places of a segment lie in a match, and pairs of document and item:
+        for exact matches, then for all within the slack."""
+        begins = np.cumsum(sizes + BORDER) - sizes - BORDER
+        hits, pairs = np.zeros((2, int((sizes + BORDER).sum())), bool), (set(), set())
+        ends, lists, counts = np.cumsum(lengths), {}, np.zeros(len(self.vocabulary), bool)
         for i, term in enumerate(terms):
             if (known := self.vocabulary.get(term)) is not None:
                 lists[known], counts[known] = places[ends[i] - lengths[i] : ends[i]], True
         for at in np.flatnonzero(counts[self.table].all(1)) if len(self.table) else ():
             phrase = self.phrases[at]
-            found = self.starts(phrase, lists, slack)
+            found, exact = self.starts(phrase, lists, slack)
             if len(found):
-                documents = np.searchsorted(begins, found + len(phrase) // 2, side="right") - 1
-                # With slack a match near a border may reach out of its document.
+                documents = np.searchsorted(begins, found, side="right") - 1
+                # With slack a phrase may seem to start or end outside of its document.
                 inside = (found >= begins[documents]) & (found + len(phrase) <= begins[documents] + sizes[documents])
-                for step in range(len(phrase)):
-                    hit[found[inside] + step] = True
-                pairs.update((document, item) for document in np.unique(documents[inside]).tolist() for item in self.items[at])
-        return hit, pairs
+                for hit, named, those in zip(hits, pairs, (inside & exact, inside)):
+                    for step in range(len(phrase)):
+                        hit[found[those] + step] = True
+                    named.update((document, item) for document in np.unique(documents[those]).tolist() for item in self.items[at])
+        return [*zip(hits, pairs)]
 
 
-def search_index(spark: SparkSession, path: str, items: list[tuple[str, str]], window: int, slack: int = 0) -> DataFrame:
-    """``segment, place, id, n_words, spans, items`` for every document of the
-    index: its matched words as ``[first, behind the last]``, and the items."""
+def search_index(spark: SparkSession, path: str, items: list[tuple[str | None, str]], window: int, slack: int = 0) -> DataFrame:
+    """``segment, place, id, n_words, spans, items, near_spans, near_items`` for every
+    document of the index: its matched words as ``[first, behind the last]`` and the
+    items, of exact matches and of all within the slack."""
     index, search = spark.read.parquet(path), PhraseSearch(items, window)
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,25 +140,25 @@ def search_index(spark: SparkSession, path: str, items: list[tuple[str, str]], w
             for row in range(batch.num_rows):
                 get = lambda name: batch.column(name)[row].values
                 sizes, lengths, places = (get(name).to_numpy().astype(np.int64) for name in ("sizes", "lengths", "places"))
-                hit, pairs = search.search(sizes, get("terms").to_pylist(), lengths, places, slack)
-                edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
-                begins = np.cumsum(sizes + 1) - sizes - 1
-                owner = np.searchsorted(begins, edges[:, 0], side="right") - 1
-                spans, names = [[] for _ in sizes], [[] for _ in sizes]
-                for document, (first, behind) in zip(owner.tolist(), (edges - begins[owner][:, None]).tolist()):
-                    spans[document].append([first, behind])
-                for document, item in sorted(pairs):
-                    names[document].append(item)
+                begins = np.cumsum(sizes + BORDER) - sizes - BORDER
+                matches = []
+                for hit, pairs in search.search(sizes, get("terms").to_pylist(), lengths, places, slack):
+                    edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
+                    owner = np.searchsorted(begins, edges[:, 0], side="right") - 1
+                    spans, names = [[] for _ in sizes], [[] for _ in sizes]
+                    for document, (first, behind) in zip(owner.tolist(), (edges - begins[owner][:, None]).tolist()):
+                        spans[document].append([first, behind])
+                    for document, item in sorted(pairs):
+                        names[document].append(item)
+                    matches += [pa.array(spans, pa.list_(pa.list_(pa.int32()))), pa.array(names, pa.list_(pa.string()))]
+                segment = pa.array([batch.column("segment")[row].as_py()] * len(sizes), pa.string())
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([batch.column("segment")[row].as_py()] * len(sizes), pa.string()),
-                        pa.array(range(len(sizes)), pa.int32()), get("ids"), pa.array(sizes, pa.int64()),
-                        pa.array(spans, pa.list_(pa.list_(pa.int32()))), pa.array(names, pa.list_(pa.string())),
-                    ],
-                    ["segment", "place", "id", "n_words", "spans", "items"],
+                    [segment, pa.array(range(len(sizes)), pa.int32()), get("ids"), pa.array(sizes, pa.int64()), *matches],
+                    ["segment", "place", "id", "n_words", *MATCH_COLUMNS],
                 )
 
-    fields = T.StructType.fromDDL("segment string, place int, n_words bigint, spans array<array<int>>, items array<string>").fields
+    matched = ", ".join(f"{name} array<{'array<int>' if name.endswith('spans') else 'string'}>" for name in MATCH_COLUMNS)
+    fields = T.StructType.fromDDL(f"segment string, place int, n_words bigint, {matched}").fields
     identifier = T.StructField("id", index.schema["ids"].dataType.elementType)
     return index.mapInArrow(searched, T.StructType([*fields[:2], identifier, *fields[2:]]))
 
@@ -160,29 +174,39 @@ def covered_words(spans: Column) -> Column:
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, index_path: str, window: int = 10, slack: int = 0, id_column: str = "doc_id", item_column: str = "item_id", short_items: bool = True) -> DataFrame:
-    """One row per document: its id, ``n_words``, ``n_hit`` (words inside
-    matches), ``items`` (ids of the items found, as sorted texts) and ``spans``.
+    """One row per document: its id, ``n_words``, ``n_hit`` (words inside exact
+    matches), ``items`` (ids of the items found, as sorted texts) and ``spans``; then
+    ``near_items`` and ``near_spans`` of all matches within ``slack``.
 
     An item is looked for by each run of ``window`` of its words, or whole when
-    it is shorter, unless ``short_items`` is off; ``slack`` above 0 also finds
-    near matches.  Items without words match nothing.  The benchmark is sent to the tasks in parts of a
-    bounded size; with several parts a document's matches are put together.
+    it is shorter, unless ``short_items`` is off.  In a near match every word of
+    the phrase stands at most ``slack`` (up to 4) places from its own, so the spans may
+    begin and end as many words too early or late.  Items without words match nothing;
+    those without an id mark words but are not named.
+
+    The benchmark is sent to the tasks in parts of a bounded size.  With several parts,
+    the matches of each are written beside the index before the next part is read, and
+    a document's matches are put together in the end.
     """
+    if slack > BORDER:
+        raise ValueError(f"slack is at most {BORDER}")
     spark = docs.sparkSession
     build_index(docs, index_path, id_column)
-    items = benchmark.select(F.col(item_column).cast("string").alias("item"), "text").where(F.col("item").isNotNull() & F.col("text").isNotNull())
+    items = benchmark.select(F.col(item_column).cast("string").alias("item"), "text").where(F.col("text").isNotNull())
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + total // ITEM_BYTES_AT_ONCE
-    found = None
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
         sought = [tuple(row) for row in own.collect() if short_items or len(words(row.text)) >= window]
-        matches = search_index(spark, index_path, sought, window, slack)
-        found = matches if found is None else found.unionAll(matches)
+        found = search_index(spark, index_path, sought, window, slack)
+        if parts > 1:
+            found.write.parquet(f"{index_path}-matches/part={part}")
     if parts > 1:
-        found = found.groupBy("segment", "place").agg(
-            F.first("id").alias("id"), F.first("n_words").alias("n_words"),
-            F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"), F.flatten(F.collect_list("items")).alias("items"),
+        gathered = lambda name: F.array_sort(F.flatten(F.collect_list(name))).alias(name)
+        found = spark.read.parquet(f"{index_path}-matches").groupBy("segment", "place").agg(
+            F.first("id").alias("id"), F.first("n_words").alias("n_words"), *map(gathered, MATCH_COLUMNS)
         )
-    items_found = F.array_sort(F.array_distinct("items")).alias("items")
-    return found.select(F.col("id").alias(id_column), "n_words", covered_words(F.col("spans")).alias("n_hit"), items_found, "spans")
+    named = lambda name: F.array_sort(F.array_distinct(name)).alias(name)
+    return found.select(
+        F.col("id").alias(id_column), "n_words", covered_words(F.col("spans")).alias("n_hit"), named("items"), "spans", named("near_items"), "near_spans",
+    )

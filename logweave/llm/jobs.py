@@ -28,6 +28,7 @@ CONTEXT_TOKENS = 1024
 GOOD_QUALITY = 0.3  # score from which a document counts as good
 MOST_REPEATED = 0.3  # share of a document's words that may lie in repeated passages
 LONGEST_REPEAT = 100  # words of the longest passage that a document may hold twice
+NEAR_WORDS = 1  # places that a word of a nearly repeated benchmark passage may be off
 PAGE_RULES = [
     Rule(ALLOW, "com"),
     Rule(BLOCK, "example.com", "/en/"),
@@ -113,12 +114,14 @@ def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
-    """Words of every document that repeat ten-word passages of the benchmark."""
+    """Words of every document that repeat ten-word passages of the benchmark, and the
+    items that it nearly repeats: with a word put in, left out or swapped."""
     docs, benchmark = (read_table(spark, tables, name) for name in ("documents", "benchmark"))
-    found = find_benchmark(docs, benchmark, scratch_dir(spark, "word-index"))
+    found = find_benchmark(docs, benchmark, scratch_dir(spark, "word-index"), slack=NEAR_WORDS)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        "near_items",
     )
 
 

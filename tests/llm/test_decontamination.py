@@ -1,5 +1,6 @@
 """Benchmark passages in documents against a word-by-word search."""
 
+import itertools
 import random
 import re
 
@@ -17,19 +18,25 @@ def split(text):
     return WORD.findall("".join(c.lower() if c.isascii() else c for c in text or ""))
 
 
-def brute_force(text, items, window):
+def brute_force(text, items, window, slack=0):
     own, hit, names = split(text), set(), set()
     for item, passage in items:
         sought = split(passage)
         for i in range(max(len(sought) - window, 0) + 1 if sought else 0):
             run = sought[i : i + window]
             for j in range(len(own) - len(run) + 1):
-                if own[j : j + len(run)] == run:
+                if all(word in own[max(j + k - slack, 0) : j + k + slack + 1] for k, word in enumerate(run)):
                     hit.update(range(j, j + len(run)))
-                    names.add(str(item))
+                    names |= {str(item)} - {"None"}
     return len(own), len(hit), sorted(names)
 
 
+def merged(spans):
+    """Spans without their overlaps."""
+    ends = [0, *itertools.accumulate((b for _, b in spans), max)]
+    return [(max(a, end), max(b, end)) for (a, b), end in zip(spans, ends)]
+
+
 @pytest.mark.parametrize("at_once", [16_000_000, 60])
 def test_equals_word_by_word_search(spark, tmp_path, monkeypatch, at_once):
     prepare(spark)
@@ -38,21 +45,27 @@ def test_equals_word_by_word_search(spark, tmp_path, monkeypatch, at_once):
     text = lambda n: " ".join(draw.choice(["a", "b", "É", "c1", "D-d"]) for _ in range(n))
     docs = [None, "", "?!", "a", *(text(draw.randrange(1, 60)) for _ in range(60)), text(5000)]
     docs += docs[5:8]
-    items = [(10, text(12)), (9, text(3)), (9, "b a"), (2, None), (3, ""), (4, docs[6]), (5, "absent words"), (None, "a")]
+    items = [(10, text(12)), (9, text(3)), (9, "b a"), (2, None), (3, ""), (4, docs[6]), (5, "absent words"), (None, "c1 c1")]
     frame = spark.createDataFrame([(i, t, "x") for i, t in enumerate(docs)], "doc_id bigint, text string, items string")
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    found = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in find_benchmark(frame, benchmark, str(tmp_path / "index"), window=5).collect()}
-    assert found == {i: brute_force(t, [x for x in items if x[0] is not None], 5) for i, t in enumerate(docs)}
+    for slack in (0, 2):
+        found = find_benchmark(frame, benchmark, str(tmp_path / f"index{slack}"), window=5, slack=slack).collect()
+        assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == {i: brute_force(t, items, 5) for i, t in enumerate(docs)}
+        near = {r.doc_id: (r.n_words, sum(b - a for a, b in merged(r.near_spans)), r.near_items) for r in found}
+        assert near == {i: brute_force(t, items, 5, slack) for i, t in enumerate(docs)}
     assert find_benchmark(frame.limit(0), benchmark, str(tmp_path / "none")).count() == 0
     assert find_benchmark(frame, benchmark.limit(0), str(tmp_path / "all")).where("n_hit > 0").count() == 0
 
 
 def test_near_matches(spark, tmp_path):
     prepare(spark)
-    docs = spark.createDataFrame([(1, "one two extra three four"), (2, "four three two one")], "doc_id bigint, text string")
+    texts = ["one two extra three four", "one three two four", "four three two one", "one two three four"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     benchmark = spark.createDataFrame([(1, "one two three four")], "item_id bigint, text string")
-    found = lambda slack: {r.doc_id for r in find_benchmark(docs, benchmark, str(tmp_path / f"{slack}"), slack=slack).where("n_hit > 0").collect()}
-    assert found(0) == set() and found(1) == {1}
+    found = find_benchmark(docs, benchmark, str(tmp_path / "index"), slack=1).collect()
+    assert {r.doc_id for r in found if r.near_items} == {0, 1, 3} and {r.doc_id for r in found if r["items"]} == {3}
+    with pytest.raises(ValueError):
+        find_benchmark(docs, benchmark, str(tmp_path / "wide"), slack=5)
 
 
 def test_only_ten_word_passages_drop_a_document(spark, tmp_path):
