@@ -8,8 +8,9 @@ makes a signature; the one shingle can spoil only two of the pairs, so similar
 sets always share a signature.
 
 Sets that share signatures, directly or through others, form a group.  Within a
-group all sets are compared exactly; a large group is cut into blocks, and each
-pair of blocks is a unit of work.  Only links that join components leave a task.
+group the sets that share one are compared exactly, unless links found before
+connect them.  A large group is cut into blocks, and each pair of blocks is a unit
+of work.  Only links that join components leave a task.
 """
 
 from __future__ import annotations
@@ -190,27 +191,64 @@ def candidate_links(docs: DataFrame, column: str, width: int, similarity: Fracti
     return rows.repartitionById(buckets, "bucket").mapInArrow(linked, "a bigint, b bigint")
 
 
+def spots_of(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of several stretches of an array, one stretch behind the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def roots(parents: np.ndarray, sets: np.ndarray) -> np.ndarray:
+    """The set that stands for the component of each of ``sets``."""
+    found = parents[sets]
+    while (parents[found] != found).any():
+        found = parents[found]
+    parents[sets] = found
+    return found
+
+
 def similar_sets(nodes: np.ndarray, values: np.ndarray, sizes: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Links between all sets that are similar enough, as a forest."""
-    shingles, at = np.unique(values, return_inverse=True)
-    ends, owner = np.cumsum(sizes), np.repeat(np.arange(len(sizes)), sizes)
-    holders = owner[np.argsort(at, kind="stable")]
-    behind = np.cumsum(np.bincount(at, minlength=len(shingles)))
-    before = np.append(0, behind[:-1])
-    links = []
-    for i in range(len(nodes)):
-        own = at[ends[i] - sizes[i] : ends[i]]
-        own = own[behind[own] - before[own] > 1]
-        if len(own):
-            # The sets that hold each shingle, one list behind the other.
-            lengths = behind[own] - before[own]
-            spots = np.arange(lengths.sum()) + np.repeat(before[own] - np.cumsum(lengths) + lengths, lengths)
-            others, shared = np.unique(holders[spots], return_counts=True)
-            union = sizes[i] + sizes[others] - shared
-            near = others[(similarity.denominator * shared >= similarity.numerator * union) & (others > i)]
-            links.append(np.stack([np.full(len(near), i), near]))
-    pairs = np.concatenate([np.zeros((2, 0), np.int64), *links], 1)
-    return link_forest(nodes[pairs[0]], nodes[pairs[1]])
+    """Links between sets that are similar enough, as a forest that connects all
+    that such links connect.
+
+    A set is compared with those that it shares a signature with and that nothing
+    connects it to yet.  A signature is done with as soon as all its sets are
+    connected, so many near copies cost little more than one comparison each.
+    """
+    shingles, number = np.unique(values, return_inverse=True)
+    first = np.cumsum(sizes) - sizes
+    marks, owner = signatures(values, sizes, similarity)
+    _, mark = np.unique(marks, return_inverse=True)
+    holders = owner[np.argsort(mark, kind="stable")]
+    held = np.bincount(mark)
+    holder_at = np.cumsum(held) - held
+    signed = mark[np.argsort(owner, kind="stable")]
+    signed_to = np.cumsum(np.bincount(owner, minlength=len(sizes)))
+    unsettled, parents = held > 1, np.arange(len(sizes))
+    own, partner = np.zeros(len(shingles), bool), np.zeros(len(sizes), bool)
+    for i, (start, stop) in enumerate(zip(np.append(0, signed_to), signed_to)):
+        shared = signed[start:stop]
+        shared = shared[unsettled[shared]]
+        if not len(shared):
+            continue
+        sets = holders[spots_of(holder_at[shared], held[shared])]
+        partner[sets] = True
+        partners = np.flatnonzero(partner)
+        apart = partners[roots(parents, partners) != roots(parents, np.array([i]))]
+        others = apart[apart > i]
+        if len(others):
+            mine, lengths = number[first[i] : first[i] + sizes[i]], sizes[others]
+            own[mine] = True
+            common = np.add.reduceat(own[number[spots_of(first[others], lengths)]], np.cumsum(lengths) - lengths, dtype=np.int64)
+            own[mine] = False
+            near = others[similarity.denominator * common >= similarity.numerator * (sizes[i] + lengths - common)]
+            parents[roots(parents, near)] = parents[i]
+            apart = apart[roots(parents, apart) != parents[i]]
+        partner[partners] = False
+        partner[apart] = True
+        unsettled[shared] = np.logical_or.reduceat(partner[sets], np.cumsum(held[shared]) - held[shared])
+        partner[apart] = False
+    root = roots(parents, np.arange(len(sizes)))
+    moved = np.flatnonzero(root != np.arange(len(sizes)))
+    return nodes[moved], nodes[root[moved]]
 
 
 def exact_links(docs: DataFrame, groups: DataFrame, column: str, width: int, similarity: Fraction, path: str) -> DataFrame:
@@ -234,7 +272,7 @@ def exact_links(docs: DataFrame, groups: DataFrame, column: str, width: int, sim
     def compared(table: pa.Table) -> pa.Table:
         lists = table.column("shingles").combine_chunks()
         sizes = np.diff(lists.offsets.to_numpy()).astype(np.int64)
-        a, b = similar_sets(table.column("node").to_numpy(), lists.flatten().to_numpy(), sizes, similarity)
+        a, b = similar_sets(table.column("node").to_numpy(), lists.flatten().to_numpy().view(np.uint64), sizes, similarity)
         return pa.table({"a": a, "b": b})
 
     # Texts are smaller than their sets, so these are made of texts in groups only.
