@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import ingest_model
 from logweave.functions.times import truncate_minute
+from logweave.operators.ingest import spread
 from logweave.plans import ingest_jobs, stream_jobs
 from logweave.sources.tables import read_minute_counts, table_path
 
@@ -75,3 +76,18 @@ def test_reason_counts(spark, root, requests):
         expected.update(("entry", reason) for _, reason in rejected)
     found = {(r.kind, r.code): r.n for r in ingest_jobs.quality_summary(spark, root).collect()}
     assert found == {key: n for key, n in expected.items() if n}
+
+
+def test_requests_of_one_row_group_are_spread(spark, tmp_path):
+    """A file can have more splits than cores and still be read by one task."""
+    bodies = spark.range(200).selectExpr("id AS request_seq", "now() AS received_at", "repeat(uuid(), 20) AS body")
+    bodies.coalesce(1).write.parquet(str(tmp_path / "requests"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        requests = spark.read.parquet(str(tmp_path / "requests"))
+        assert requests.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        assert requests.select(F.spark_partition_id()).distinct().count() == 1
+        assert spread(requests).select(F.spark_partition_id()).distinct().count() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
