@@ -90,12 +90,15 @@ def typed_attributes(attributes: Column) -> Column:
 def repeated_logs(logs: DataFrame) -> DataFrame:
     """Rows equal to one with a smaller id in everything but the id: ``id, first_id``.
 
-    All fields are compared, attributes as parsed JSON.  A hash of them leads the
-    comparison, so long messages are only compared when everything hints at a copy.
+    All fields are compared, attributes as parsed JSON.  Only rows that share a hash of
+    them with another row are compared, so memory is needed for hashes and likely
+    copies, not for all messages.
     """
     fields = logs.select("id", "timestamp", "level", "service", "message", typed_attributes(parse_attributes(F.col("attributes"))).alias("attributes"))
     names = fields.columns[1:]
     hashed = fields.withColumn("hash", F.xxhash64(*names))
+    shared = hashed.groupBy("hash").agg(F.count("*").alias("rows")).where(F.col("rows") > 1).select("hash")
+    hashed = hashed.join(shared.hint("shuffle_hash"), "hash", "left_semi")
     firsts = hashed.groupBy("hash", *names).agg(F.min("id").alias("first_id"), F.count("*").alias("rows")).where(F.col("rows") > 1)
     return hashed.join(firsts, ["hash", *names]).where(F.col("id") > F.col("first_id")).select("id", "first_id")
 

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from logweave.operators.reports import error_incidents
+from logweave.operators.reports import error_incidents, repeated_logs
 from logweave.plans import report_jobs
 from logweave.plans.log_jobs import stored_logs
 from logweave.session import configure
@@ -85,3 +85,16 @@ def test_incidents_end_after_five_quiet_minutes(spark):
         ("a", at(600.001), at(600.001), 1, 2, 5, "next"),
     ]
     assert error_incidents(logs.limit(0)).count() == 0
+
+
+def test_only_likely_copies_are_compared(spark, capsys):
+    """Long messages without a copy must not reach the aggregation over all fields."""
+    configure(spark)
+    logs = spark.createDataFrame(
+        [(i, datetime(2026, 7, 1), "info", "api", f"message {i % 4}", "{}") for i in range(5)],
+        "id long, timestamp timestamp, level string, service string, message string, attributes string",
+    )
+    found = repeated_logs(logs)
+    assert [tuple(row) for row in found.collect()] == [(4, 0)]
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out
