@@ -30,6 +30,7 @@ WORD_BYTES = bytes(b | 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <=
 INDEX_COLUMNS = "segment string, sizes array<int>, terms array<binary>, lengths array<int>, places array<int>"
 BORDER = 4  # free places behind each document, which no match can cross
 MATCH_COLUMNS = ["spans", "items", "near_spans", "near_items"]
+ROW_GROUP_BYTES = 16_000_000  # of the index, which a task holds in memory while it writes or reads them
 ITEM_BYTES_AT_ONCE = 16_000_000  # benchmark text that is sent to the tasks in one search
 
 
@@ -67,7 +68,9 @@ def build_index(docs: DataFrame, path: str, id_column: str = "doc_id", column: s
 
     ids = T.StructField("ids", T.ArrayType(source.schema["id"].dataType))
     schema = T.StructType([ids, *T.StructType.fromDDL(INDEX_COLUMNS).fields])
-    source.mapInArrow(indexed, schema).write.parquet(path)
+    # By default the size of a row group is first looked at after a hundred rows.
+    sizes = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+    source.mapInArrow(indexed, schema).write.options(**sizes).parquet(path)
 
 
 class PhraseSearch:

@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from corpus_pipeline import drop_benchmark_leaks
@@ -75,3 +76,18 @@ def test_only_ten_word_passages_drop_a_document(spark, tmp_path):
     rows = [(1, "Water is wet.", "en", "web", 13), (2, f"So: {passage}!", "en", "web", 53)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
     assert [r.doc_id for r in drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()] == [1]
+
+
+def test_index_is_cut_into_small_row_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(decontamination, "ROW_GROUP_BYTES", 10_000)
+    prepare(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "10")
+    try:
+        texts = [(i, " ".join(f"w{i * 1000 + k}" for k in range(1000))) for i in range(60)]
+        decontamination.build_index(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), str(tmp_path / "index"))
+    finally:
+        spark.conf.set(setting, before)
+    (file,) = (tmp_path / "index").glob("*.parquet")
+    assert pq.ParquetFile(file).num_row_groups == 6
