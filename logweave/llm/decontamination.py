@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +86,7 @@ class PhraseSearch:
                 if item is not None:
                     names.add(item)
         self.vocabulary = {term: i for i, term in enumerate(sorted({term for phrase in phrases for term in phrase}))}
+        self.terms = pa.array(self.vocabulary, pa.binary())
         self.phrases = [[self.vocabulary[term] for term in phrase] for phrase in phrases]
         self.items = [sorted(names) for names in phrases.values()]
         # Short items are filled up with a term of theirs, which changes no minimum.
@@ -109,15 +111,15 @@ class PhraseSearch:
                 exact &= places[np.minimum(np.searchsorted(places, wanted), len(places) - 1)] == wanted
         return found, exact
 
-    def search(self, sizes: np.ndarray, terms: list[bytes], lengths: np.ndarray, places: np.ndarray, slack: int) -> list[tuple[np.ndarray, set[tuple[int, str]]]]:
+    def search(self, sizes: np.ndarray, terms: pa.Array, lengths: np.ndarray, places: np.ndarray, slack: int) -> list[tuple[np.ndarray, set[tuple[int, str]]]]:
         """Which places of a segment lie in a match, and pairs of document and item:
         for exact matches, then for all within the slack."""
         begins = np.cumsum(sizes + BORDER) - sizes - BORDER
         hits, pairs = np.zeros((2, int((sizes + BORDER).sum())), bool), (set(), set())
         ends, lists, counts = np.cumsum(lengths), {}, np.zeros(len(self.vocabulary), bool)
-        for i, term in enumerate(terms):
-            if (known := self.vocabulary.get(term)) is not None:
-                lists[known], counts[known] = places[ends[i] - lengths[i] : ends[i]], True
+        known = pc.index_in(terms, self.terms)  # most terms of a segment are in no phrase
+        for i, term in zip(np.flatnonzero(known.is_valid()).tolist(), known.drop_null().to_pylist()):
+            lists[term], counts[term] = places[ends[i] - lengths[i] : ends[i]], True
         for at in np.flatnonzero(counts[self.table].all(1)) if len(self.table) else ():
             phrase = self.phrases[at]
             found, exact = self.starts(phrase, lists, slack)
@@ -145,7 +147,7 @@ def search_index(spark: SparkSession, path: str, items: list[tuple[str | None, s
                 sizes, lengths, places = (get(name).to_numpy().astype(np.int64) for name in ("sizes", "lengths", "places"))
                 begins = np.cumsum(sizes + BORDER) - sizes - BORDER
                 matches = []
-                for hit, pairs in search.search(sizes, get("terms").to_pylist(), lengths, places, slack):
+                for hit, pairs in search.search(sizes, get("terms"), lengths, places, slack):
                     edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
                     owner = np.searchsorted(begins, edges[:, 0], side="right") - 1
                     spans, names = [[] for _ in sizes], [[] for _ in sizes]
