@@ -199,3 +199,8 @@ def test_request_numbers_out_of_range_are_refused(spark):
     assert ids(0, (1 << 43) - 1) == [1, ((1 << 43) - 1 << 20) + 1]
     with pytest.raises(Exception, match="out of range for log ids"):
         ids(1 << 44)
+
+
+def test_attributes_without_a_value_have_no_text(spark):
+    df = spark.createDataFrame([('{"a": null, "b": 1.50}',)], "attributes string")
+    assert df.select(attribute_text(parse_attributes(F.col("attributes")))).first()[0] == {"a": None, "b": "1.5"}
