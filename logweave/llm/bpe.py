@@ -13,10 +13,11 @@ import heapq
 import json
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -142,7 +143,9 @@ def decode_ids(rows: DataFrame, tokenizer_json: str, column: str = "token_ids",
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BytePairCodec(tokenizer_json)
         for batch in batches:
-            texts = [codec.decode(ids or ()) for ids in batch.column(column).to_pylist()]
+            lists = batch.column(column)
+            lengths, ids = pc.fill_null(pc.list_value_length(lists), 0), iter(lists.flatten().to_numpy().tolist())
+            texts = [codec.decode(islice(ids, length)) for length in lengths.to_pylist()]
             yield with_columns(batch, **{into: pa.array(texts, pa.string())})
 
     return rows.mapInArrow(decoded, T.StructType([*rows.schema.fields, T.StructField(into, T.StringType())]))
