@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from logweave.operators.ingest import accepted_logs
 from logweave.plans import histogram_jobs, ingest_jobs, log_jobs
 
 
@@ -57,3 +58,9 @@ def test_no_python_evaluation(spark, root, capsys, job):
 def test_report_needs_no_shuffle_after_spreading(spark, root, capsys):
     plan = plan_of(ingest_jobs.request_reports(spark, root), capsys, mode="simple")
     assert plan.count("Exchange ") == 1
+
+
+def test_each_body_and_entry_is_judged_once(spark, root, capsys):
+    plan = plan_of(accepted_logs(ingest_jobs.requests_table(spark, root)), capsys, mode="simple")
+    assert plan.count("from_json(ArrayType(StructType") == 1
+    assert plan.count(r"T([01]\d|2[0-3]):[0-5]\d") == 1
