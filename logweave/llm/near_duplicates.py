@@ -9,14 +9,19 @@ sets always share a signature.
 
 Sets that share signatures, directly or through others, form a group.  Within a
 group the sets that share one are compared exactly, unless links found before
-connect them.  A large group is cut into blocks, and each pair of blocks is a unit
-of work.  Only links that join components leave a task.
+connect them.  Only links that join components leave a task.
+
+Passages that many documents quote tie sets into large groups that have little in
+common, the more so the larger the corpus.  So large groups are looked at more closely
+first: a set with too many shingles that no other set has is similar to none, and goes.
+What is left is grouped again.  A group that is still large is cut into blocks, and each
+pair of blocks is a unit of work.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from hashlib import blake2b
 
@@ -35,6 +40,8 @@ BLOCK_SHINGLES = 2_000_000  # shingles of the sets that a task compares with eac
 SPACE = 32
 LONG_WORD = 64
 
+Sets = tuple[np.ndarray, np.ndarray, np.ndarray]  # names, shingles in a row, and sizes
+
 
 def short_name(word: bytes) -> bytes:
     """The word, or its digest if it is long: sums modulo 2^64 can't tell some very
@@ -144,8 +151,26 @@ def read_sets(docs: DataFrame, column: str, width: int, id_column: str) -> DataF
     return docs.select(id_column, column).mapInArrow(sized, "id bigint, node bigint, size bigint")
 
 
+def listed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[Sets]:
+    """Nodes, shingles and sizes of sets that are rows ``node, shingles``."""
+    for batch in batches:
+        shingles = batch.column("shingles")
+        yield batch.column("node").to_numpy(), shingles.flatten().to_numpy().view(np.uint64), shingles.value_lengths().to_numpy().astype(np.int64)
+
+
 def candidate_links(docs: DataFrame, column: str, width: int, similarity: Fraction, buckets: int) -> DataFrame:
-    """Links ``a, b`` that connect all sets sharing a signature.
+    """Links ``a, b`` that connect all sets of the documents sharing a signature."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Sets]:
+        for _, texts in filled_texts(batches, column):
+            yield distinct_sets(texts, width)
+
+    return signature_links(docs.select(column), read, similarity, buckets)
+
+
+def signature_links(rows: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Iterator[Sets]], similarity: Fraction, buckets: int) -> DataFrame:
+    """Links ``a, b`` that connect all sets sharing a signature.  ``read`` gives the
+    distinct sets of each batch of ``rows``.
 
     Signatures travel as arrays, one row for each task's batch and bucket.  Of
     sets that share a signature within a batch only the first carries it on; the
@@ -154,8 +179,7 @@ def candidate_links(docs: DataFrame, column: str, width: int, similarity: Fracti
     """
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, (_, texts) in enumerate(filled_texts(batches, column)):
-            nodes, values, sizes = distinct_sets(texts, width)
+        for number, (nodes, values, sizes) in enumerate(read(batches)):
             marks, owner = signatures(values, sizes, similarity)
             marks, first, at = np.unique(marks, return_index=True, return_inverse=True)
             leader, own = nodes[owner[first]], nodes[owner]
@@ -187,8 +211,71 @@ def candidate_links(docs: DataFrame, column: str, width: int, similarity: Fracti
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     schema = "bucket int, marks array<bigint>, nodes array<bigint>, a array<bigint>, b array<bigint>"
-    rows = docs.select(column).mapInArrow(signed, schema)
-    return rows.repartitionById(buckets, "bucket").mapInArrow(linked, "a bigint, b bigint")
+    return rows.mapInArrow(signed, schema).repartitionById(buckets, "bucket").mapInArrow(linked, "a bigint, b bigint")
+
+
+def own_shingles(sets: DataFrame, buckets: int) -> DataFrame:
+    """``node, own``: how many shingles of a set (``node, shingles``) no other has.
+    Sets without any are left out.
+
+    Of a shingle that several sets of a batch have, two of them carry it on: enough to
+    show that it is nobody's own.
+    """
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, values, sizes in listed_sets(batches):
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.argsort(values, kind="stable")
+            again = np.zeros(len(order), bool)
+            again[2:] = values[order][2:] == values[order][:-2]
+            kept = np.sort(order[~again])  # in order of sets, so that their names compress well
+            bucket = (mixed(values[kept]) >> np.uint64(40)) % np.uint64(buckets)
+            kept = kept[np.argsort(bucket, kind="stable")]
+            lengths = np.bincount(bucket.astype(np.int64), minlength=buckets)
+            lists = (list_column(column, lengths, pa.int64()) for column in (values[kept].view(np.int64), nodes[owner[kept]]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets), pa.int32()), *lists], ["bucket", "shingles", "nodes"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[np.empty(0, np.int64)], [np.empty(0, np.int64)]]
+        for batch in batches:
+            for part, name in zip(parts, ("shingles", "nodes")):
+                part.append(batch.column(name).flatten().to_numpy())
+        shingles, nodes = map(np.concatenate, parts)
+        order = np.argsort(shingles)
+        new = np.diff(shingles[order], prepend=0, append=0) != 0 if len(order) else np.zeros(1, bool)
+        new[[0, -1]] = True
+        found, own = np.unique(nodes[order[new[:-1] & new[1:]]] if len(order) else nodes, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(own)], ["node", "own"])
+
+    rows = sets.select("node", "shingles").mapInArrow(dealt, "bucket int, shingles array<bigint>, nodes array<bigint>")
+    counts = rows.repartitionById(buckets, "bucket").mapInArrow(counted, "node bigint, own bigint")
+    return counts.groupBy("node").agg(F.sum("own").alias("own"))
+
+
+def group_weights(sets: DataFrame) -> DataFrame:
+    """``component, weight``: the shingles of all sets of each group."""
+    return sets.groupBy("component").agg(F.sum(F.size("shingles")).alias("weight"))
+
+
+def split_large_groups(sets: DataFrame, similarity: Fraction, path: str) -> DataFrame:
+    """The distinct ``sets`` (``node, component, shingles``) with those of large groups
+    in smaller ones, as far as they may be similar to any other.  The others of large
+    groups are left out.  Steps are written to ``path``."""
+    spark = sets.sparkSession
+    large = group_weights(sets).where(F.col("weight") > BLOCK_SHINGLES // 2).select("component").checkpoint()
+    if large.isEmpty():
+        return sets
+    large = F.broadcast(large)  # there are fewer than one for each million shingles
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    crowded = sets.join(large, "component", "left_semi").select("node", "shingles")
+    # Similar sets have at least this share of each in common.
+    shared = F.size("shingles") - F.coalesce("own", F.lit(0))
+    able = shared * similarity.denominator >= F.size("shingles") * similarity.numerator
+    crowded.join(own_shingles(crowded, buckets), "node", "left").where(able).select("node", "shingles").write.parquet(f"{path}/able")
+    left = spark.read.parquet(f"{path}/able")
+    signature_links(left, listed_sets, similarity, buckets).write.parquet(f"{path}/candidates")
+    again = left.join(components(spark.read.parquet(f"{path}/candidates")), "node")
+    return sets.join(large, "component", "left_anti").unionByName(again)
 
 
 def spots_of(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -280,8 +367,9 @@ def exact_links(docs: DataFrame, groups: DataFrame, column: str, width: int, sim
     grouped = texts.join(groups.hint("shuffle_hash"), "node").dropDuplicates(["node"])
     grouped.mapInArrow(spelled, "node bigint, component bigint, shingles array<bigint>").write.parquet(path)
     sets = docs.sparkSession.read.parquet(path)
+    sets = split_large_groups(sets, similarity, f"{path}-split")
     # Blocks of a group follow from its shingles; small groups share a block.
-    weights = sets.groupBy("component").agg(F.sum(F.size("shingles")).alias("weight"))
+    weights = group_weights(sets)
     total = weights.agg(F.sum("weight")).first()[0] or 0
     blocks = F.ceil(F.col("weight") / (BLOCK_SHINGLES // 2)).cast("int")
     shared = F.pmod(F.xxhash64("component"), F.lit(1 + 2 * total // BLOCK_SHINGLES))

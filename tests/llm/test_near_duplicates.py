@@ -52,6 +52,20 @@ def test_equals_comparison_of_all_pairs(spark, monkeypatch, block):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_sets_that_only_share_passages_leave_large_groups(spark, monkeypatch, tmp_path):
+    """Of sets that quote the same passage, those with much text of their own are not
+    compared with all others, however large their group is."""
+    prepare(spark)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 3000)
+    quoting = [(n, 1, [*range(60), *range(1000 * n, 1000 * n + 40)]) for n in range(1, 60)]
+    near_copies = [(100 + n, 1, [*range(60), *range(90_000, 90_040), 100_000 + n]) for n in range(3)]
+    small = [(200, 2, [1, 2, 3]), (201, 2, [1, 2, 3, 4])]
+    sets = spark.createDataFrame(quoting + near_copies + small, "node bigint, component bigint, shingles array<bigint>").repartition(4)
+    left = near_duplicates.split_large_groups(sets, Fraction(4, 5), f"{tmp_path}/split").collect()
+    assert sorted(row.node for row in left) == [100, 101, 102, 200, 201]
+    assert len({row.component for row in left if row.node < 200}) == 1
+
+
 def test_long_regular_words_stay_apart(spark):
     """Words that sums modulo 2^64 can't tell apart."""
     prepare(spark)
